@@ -357,3 +357,56 @@ def score_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grades from exports against the grades from roster scores."""
     gb = gradebook(spark, data_dir)
     return reports.score_source_diff(gb.grades, gb.grades_as_written)
+
+
+def learner_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identities linked by a shared student id or email, grouped transitively."""
+    from snapgrade.operators.identity import identity_clusters
+
+    gb = gradebook(spark, data_dir)
+    nodes = gb.good_progress_lines.select(*KEY).unionByName(gb.enrolled.select(*KEY)).distinct()
+    return identity_clusters(nodes)
+
+
+# ---- runs and written reports -------------------------------------------------
+def grade_command_run(spark: SparkSession, data_dir: str, roster_file: str | None = None, **options) -> DataFrame:
+    """Grade one roster file with command-style options and write its CSVs."""
+    from snapgrade.plans.command import grade_command_run as run
+
+    return run(spark, data_dir, roster_file, **options)
+
+
+def write_grade_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one wide grades CSV per roster file."""
+    from snapgrade.plans import reports as plan
+
+    return plan.write_grade_files(gradebook(spark, data_dir), plan.default_output(spark, "grade-files", output_dir))
+
+
+def write_summary_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one by-day summary CSV per roster file of a course with two or more exports."""
+    from snapgrade.plans import reports as plan
+
+    return plan.write_summary_files(gradebook(spark, data_dir), plan.default_output(spark, "summary-files", output_dir))
+
+
+def grades_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All roster files' grades with one credit column per roster activity."""
+    from snapgrade.plans.reports import grades_wide as wide
+
+    return wide(gradebook(spark, data_dir))
+
+
+# ---- incremental tables --------------------------------------------------------
+def upsert_snapshots(spark: SparkSession, data_dir: str, cutoff=None, table_dir: str | None = None) -> DataFrame:
+    """Snapshot table built as of a cutoff and merged with later uploads."""
+    from snapgrade.plans import incremental
+
+    return incremental.upsert_snapshots(spark, data_dir, cutoff or incremental.DEFAULT_CUTOFF, table_dir)
+
+
+def regrade_after_uploads(spark: SparkSession, data_dir: str, cutoff=None, table_dir: str | None = None) -> DataFrame:
+    """Grades as of a cutoff with roster files touched later regraded and merged."""
+    from snapgrade.plans import incremental
+
+    return incremental.regrade_after_uploads(spark, data_dir, cutoff or incremental.DEFAULT_CUTOFF, table_dir)
