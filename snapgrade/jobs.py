@@ -410,3 +410,39 @@ def regrade_after_uploads(spark: SparkSession, data_dir: str, cutoff=None, table
     from snapgrade.plans import incremental
 
     return incremental.regrade_after_uploads(spark, data_dir, cutoff or incremental.DEFAULT_CUTOFF, table_dir)
+
+
+# ---- streaming -------------------------------------------------------------------
+def stream_ingest_progress(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Snapshot table kept current from streamed progress lines."""
+    from snapgrade.streaming import jobs as streams
+
+    return streams.stream_ingest_progress(spark, data_dir, **options)
+
+
+def stream_grades(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Grades kept current from streamed progress and roster lines."""
+    from snapgrade.streaming import jobs as streams
+
+    return streams.stream_grades(spark, data_dir, **options)
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Quarantine kept current from streamed lines."""
+    from snapgrade.streaming import jobs as streams
+
+    return streams.stream_quarantine(spark, data_dir, **options)
+
+
+def stream_late_gains(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Late gains with penalised credit kept current from streamed lines."""
+    from snapgrade.streaming import jobs as streams
+
+    return streams.stream_late_gains(spark, data_dir, **options)
+
+
+def stream_upload_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Daily upload counts kept current from the streamed upload log."""
+    from snapgrade.streaming import jobs as streams
+
+    return streams.stream_upload_counts(spark, data_dir, **options)
