@@ -141,8 +141,9 @@ def snapshot_times(files: DataFrame, zone_offsets: DataFrame) -> DataFrame:
     )
 
 
-def key_cells(cells: Column = F.col("cells")) -> list[Column]:
+def key_cells(cells: Column | None = None) -> list[Column]:
     """The five identity cells of a data line; blank or missing is ''."""
+    cells = F.col("cells") if cells is None else cells
     return [F.coalesce(F.get(cells, F.col(f"pos_{k}") - 1), F.lit("")).alias(k) for k in KEY]
 
 
