@@ -66,7 +66,7 @@ def effective_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- ledger -----------------------------------------------------------------
 def point_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points gained between consecutive exports per course learner and activity."""
-    return gradebook(spark, data_dir).increments
+    return gradebook(spark, data_dir).increments.drop("history_hash")
 
 
 def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

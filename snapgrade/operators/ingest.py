@@ -27,9 +27,25 @@ PROGRESS = "progress"
 ROSTER = "roster"
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Hash-distribute lines by ``(file_name, line_no)`` once.
+
+    Every later step of a query starts from this one exchange (Spark reuses
+    it across branches), so the input is read once however many branches
+    need it, and copies of a line meet in the same partition, so removing
+    them needs no further shuffle.
+    """
+    return lines.select("course_code", "file_name", "line_no", "cells").repartition("file_name", "line_no")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Keep one copy of each ``(file_name, line_no)``; copies are identical."""
-    return lines.dropDuplicates(["file_name", "line_no"])
+    """Keep one copy of each ``(file_name, line_no)``.
+
+    Rows equal in ``(file_name, line_no)`` are copies of one line, so a plain
+    ``distinct`` removes them; unlike ``dropDuplicates`` on two columns it runs
+    as a hash aggregation with a map-side pass, not a sort of the wide rows.
+    """
+    return lines.select("course_code", "file_name", "line_no", "cells").distinct()
 
 
 def header_cells(lines: DataFrame, kind: str) -> DataFrame:
@@ -167,14 +183,16 @@ def keyed_lines(lines: DataFrame, layouts: DataFrame, extra: list[str] | None =
     )
 
 
-def key_counts(data: DataFrame) -> DataFrame:
-    """Number of distinct lines per file and learner (lines already distinct)."""
-    return data.groupBy("file_name", *KEY).agg(F.count(F.lit(1)).alias("lines"))
-
-
 def duplicate_key_files(data: DataFrame) -> DataFrame:
-    """Files that list one learner on two different lines."""
-    return key_counts(data).where(F.col("lines") > 1).select("file_name").distinct()
+    """Files that list one learner on two different lines.
+
+    A learner is listed twice when their lowest and highest line numbers
+    differ, which also holds if delivered copies of a line were not removed.
+    Only the narrow key columns are shuffled, with a map-side partial
+    aggregation.
+    """
+    spans = data.groupBy("file_name", *KEY).agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi"))
+    return spans.where(F.col("lo") < F.col("hi")).select("file_name").distinct()
 
 
 def progress_verdicts(files: DataFrame, layouts: DataFrame, times: DataFrame, dup_files: DataFrame) -> DataFrame:
@@ -205,12 +223,30 @@ def roster_verdicts(files: DataFrame, layouts: DataFrame, dup_files: DataFrame)
     return joined.select("course_code", "file_name", reason.alias("reason"))
 
 
+def activity_cells(cells: Column, activities: Column) -> Column:
+    """Each activity of the layout paired with its cell of this line.
+
+    Picking the cells before exploding keeps the whole line out of every
+    exploded row.
+    """
+    return F.transform(
+        activities,
+        lambda a: F.struct(
+            a["activity"].alias("activity"),
+            a["max_points"].alias("max_points"),
+            F.get(cells, a["position"] - 1).alias("cell"),
+        ),
+    )
+
+
 def snapshot_rows(good_lines: DataFrame) -> DataFrame:
     """Long snapshot rows: one per good data line and activity column."""
-    exploded = good_lines.select(
-        "course_code", "file_name", "snapshot_time", *KEY, "cells", F.inline("activities")
+    picked = good_lines.select(
+        "course_code", "file_name", "snapshot_time", *KEY,
+        activity_cells(F.col("cells"), F.col("activities")).alias("acts"),
     )
-    pct = cell_percent(F.get(F.col("cells"), F.col("position") - 1))
+    exploded = picked.select("course_code", "file_name", "snapshot_time", *KEY, F.inline("acts"))
+    pct = cell_percent(F.col("cell"))
     return exploded.select(
         "course_code",
         "file_name",
@@ -254,8 +290,11 @@ def roster_activities(layouts: DataFrame, good_files: DataFrame) -> DataFrame:
 
 def assignment_scores(enrolled_lines: DataFrame) -> DataFrame:
     """Points each enrolled learner holds per activity according to the roster."""
-    exploded = enrolled_lines.select("roster_file", *KEY, "cells", F.inline("activities"))
-    pct = cell_percent(F.get(F.col("cells"), F.col("position") - 1))
+    picked = enrolled_lines.select(
+        "roster_file", *KEY, activity_cells(F.col("cells"), F.col("activities")).alias("acts")
+    )
+    exploded = picked.select("roster_file", *KEY, F.inline("acts"))
+    pct = cell_percent(F.col("cell"))
     return exploded.select(
         "roster_file",
         *KEY,

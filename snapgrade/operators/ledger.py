@@ -16,9 +16,20 @@ from snapgrade.model import KEY
 
 HISTORY_ORDER = ("snapshot_time", "file_name")
 
+# A learner's history of one activity is keyed by these columns.  They are
+# long strings, so a 64-bit hash of them leads every partitioning, sort and
+# join on that key: sorts then compare one long almost always, while the
+# string columns that follow keep the grouping exact even if hashes collide.
+HISTORY_KEY = ["course_code", *KEY, "activity"]
+HISTORY_HASH = "history_hash"
+
+
+def history_hash() -> F.Column:
+    return F.xxhash64(*[F.col(c) for c in HISTORY_KEY]).alias(HISTORY_HASH)
+
 
 def learner_activity_window():
-    return Window.partitionBy("course_code", *KEY, "activity").orderBy(*HISTORY_ORDER)
+    return Window.partitionBy(HISTORY_HASH, *HISTORY_KEY).orderBy(*HISTORY_ORDER)
 
 
 def point_increments(snapshots: DataFrame) -> DataFrame:
@@ -28,7 +39,9 @@ def point_increments(snapshots: DataFrame) -> DataFrame:
     that lacks the activity is skipped, so 5, absent, 7 gives 5 then 2.
     """
     previous = F.lag("points", 1, 0).over(learner_activity_window())
-    return snapshots.select(
+    hashed = snapshots.select("*", history_hash())
+    return hashed.select(
+        HISTORY_HASH,
         "course_code",
         *KEY,
         "activity",
@@ -42,7 +55,8 @@ def point_increments(snapshots: DataFrame) -> DataFrame:
 def enrolled_activities(enrolled: DataFrame, activities: DataFrame) -> DataFrame:
     """Every enrolled learner of a roster file paired with its activities."""
     acts = activities.select("roster_file", "activity", "max_points", "position")
-    return enrolled.select("course_code", "roster_file", *KEY, "due_date").join(acts, "roster_file")
+    cells = enrolled.select("course_code", "roster_file", *KEY, "due_date").join(acts, "roster_file")
+    return cells.select("*", history_hash())
 
 
 def build_ledger(enrolled: DataFrame, activities: DataFrame, increments: DataFrame) -> DataFrame:
@@ -54,8 +68,8 @@ def build_ledger(enrolled: DataFrame, activities: DataFrame, increments: DataFra
     window already has.
     """
     cells = enrolled_activities(enrolled, activities)
-    inc = increments.select("course_code", *KEY, "activity", "file_name", "snapshot_time", "points", "gain")
-    joined = cells.join(inc, ["course_code", *KEY, "activity"])
+    inc = increments.select(HISTORY_HASH, *HISTORY_KEY, "file_name", "snapshot_time", "points", "gain")
+    joined = cells.join(inc, [HISTORY_HASH, *HISTORY_KEY])
     return joined.select(
         "course_code",
         "roster_file",

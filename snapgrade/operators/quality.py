@@ -31,9 +31,15 @@ def quarantine(progress_verdicts: DataFrame, roster_verdicts: DataFrame, roster_
     return bad_progress.unionByName(bad_roster).unionByName(bad_lines)
 
 
-def duplicate_learner_lines(progress_data: DataFrame) -> DataFrame:
-    """Files listing one learner on two or more distinct lines."""
-    grouped = progress_data.groupBy("file_name", *KEY).agg(
+def duplicate_learner_lines(raw_data: DataFrame) -> DataFrame:
+    """Files listing one learner on two or more distinct lines.
+
+    Line numbers are gathered only for learners already known to repeat.
+    """
+    numbered = raw_data.select("course_code", "file_name", "line_no", *KEY).distinct()
+    spans = numbered.groupBy("file_name", *KEY).agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi"))
+    repeated = spans.where(F.col("lo") < F.col("hi")).select("file_name", *KEY)
+    grouped = numbered.join(repeated, ["file_name", *KEY], "left_semi").groupBy("file_name", *KEY).agg(
         F.min("course_code").alias("course_code"),
         F.count(F.lit(1)).alias("lines"),
         F.sort_array(F.collect_list("line_no")).alias("line_nos"),

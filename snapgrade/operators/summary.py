@@ -21,13 +21,14 @@ def summary_cells(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("roster_file", *KEY, "days_late").agg(F.sum("gain").cast("long").alias("gain_points"))
 
 
-def summary_by_day(ledger: DataFrame) -> DataFrame:
+def summary_by_day(ledger: DataFrame, keep=lambda df: df) -> DataFrame:
     """Learner × day grid with learner, day and grand margins, in long form.
 
     The grid pairs each learner with the distinct days of their roster file.
     Those days span at most one term, so the list per file is small.
+    ``keep`` may persist the cells, which every part of the table reads.
     """
-    cells = summary_cells(ledger)
+    cells = keep(summary_cells(ledger))
     learners = cells.select("roster_file", *KEY).distinct()
     days = cells.groupBy("roster_file").agg(F.array_sort(F.collect_set("days_late")).alias("days"))
     grid = learners.join(days, "roster_file").select("roster_file", *KEY, F.explode("days").alias("days_late"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from snapgrade.model import KEY
@@ -19,17 +20,49 @@ from snapgrade.sources.tables import Tables
 class Gradebook:
     """Derived tables of one set of input tables."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, materialize: bool = True):
         self.tables = tables
+        self.materialize = materialize
+        self._kept: list[DataFrame] = []
 
     # ---- lines and headers -------------------------------------------------
+    @cached_property
+    def progress_spread(self) -> DataFrame:
+        return ingest.spread_lines(self.tables.progress_lines)
+
+    @cached_property
+    def roster_spread(self) -> DataFrame:
+        return ingest.spread_lines(self.tables.roster_lines)
+
     @cached_property
     def progress_lines(self) -> DataFrame:
-        return ingest.distinct_lines(self.tables.progress_lines)
+        return self._materialize(ingest.distinct_lines(self.progress_spread))
 
     @cached_property
     def roster_lines(self) -> DataFrame:
-        return ingest.distinct_lines(self.tables.roster_lines)
+        return self._materialize(ingest.distinct_lines(self.roster_spread))
+
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        """Keep a DataFrame that several branches read, computing it once.
+
+        The lines feed the headers, the file list, the duplicate check and the
+        snapshots, and the ledger and grades feed most reports several times;
+        without this every branch would recompute them from the input.  The
+        first task to need a block computes it while others wait for it;
+        blocks spill to disk and are rebuilt from lineage if an executor is
+        lost.
+        """
+        if not self.materialize:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop the kept copies (call when the results have been written)."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     @cached_property
     def progress_header_cells(self) -> DataFrame:
@@ -50,7 +83,7 @@ class Gradebook:
     # ---- progress exports --------------------------------------------------
     @cached_property
     def progress_files(self) -> DataFrame:
-        return ingest.file_list(self.tables.progress_lines)
+        return ingest.file_list(self.progress_lines)
 
     @cached_property
     def snapshot_times(self) -> DataFrame:
@@ -87,7 +120,7 @@ class Gradebook:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return ingest.snapshot_rows(self.good_progress_lines)
+        return self._materialize(ingest.snapshot_rows(self.good_progress_lines))
 
     @cached_property
     def increments(self) -> DataFrame:
@@ -96,7 +129,7 @@ class Gradebook:
     # ---- rosters -----------------------------------------------------------
     @cached_property
     def roster_files(self) -> DataFrame:
-        return ingest.file_list(self.tables.roster_lines)
+        return ingest.file_list(self.roster_lines)
 
     @cached_property
     def roster_data(self) -> DataFrame:
@@ -105,7 +138,8 @@ class Gradebook:
 
     @cached_property
     def roster_duplicate_files(self) -> DataFrame:
-        return ingest.duplicate_key_files(self.roster_data)
+        layouts = self.roster_layouts.where(F.col("pos_due_date").isNotNull())
+        return ingest.duplicate_key_files(ingest.keyed_lines(self.roster_lines, layouts))
 
     @cached_property
     def roster_verdicts(self) -> DataFrame:
@@ -149,7 +183,7 @@ class Gradebook:
     # ---- ledger and grades -------------------------------------------------
     @cached_property
     def ledger(self) -> DataFrame:
-        return ledger.build_ledger(self.enrolled, self.roster_activities, self.increments)
+        return self._materialize(ledger.build_ledger(self.enrolled, self.roster_activities, self.increments))
 
     @cached_property
     def credits(self) -> DataFrame:
@@ -157,7 +191,7 @@ class Gradebook:
 
     @cached_property
     def grades(self) -> DataFrame:
-        return grading.grade(self.enrolled, self.credits, self.possible_points, self.policies)
+        return self._materialize(grading.grade(self.enrolled, self.credits, self.possible_points, self.policies))
 
     def grades_with(self, policies: DataFrame) -> DataFrame:
         """Grades under other policies (roster_file, penalty_pct, threshold)."""
@@ -180,7 +214,7 @@ class Gradebook:
 
     @cached_property
     def summary_by_day(self) -> DataFrame:
-        return summary.summary_by_day(self.ledger)
+        return summary.summary_by_day(self.ledger, keep=self._materialize)
 
     # ---- shared pieces of the reports --------------------------------------
     @cached_property
