@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapgrade.model import GRADES_COLUMNS, KEY, SNAPSHOT_COLUMNS
 from snapgrade.operators import quality, reports, uploads
+from snapgrade.plans import publish
 from snapgrade.plans.gradebook import Gradebook
 from snapgrade.sources.tables import load_tables
 
@@ -20,6 +21,13 @@ def gradebook(spark: SparkSession, data_dir: str) -> Gradebook:
     return Gradebook(load_tables(spark, data_dir))
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a writing job puts its tables: the given folder or a fresh shared one."""
+    from snapgrade.config import new_work_dir
+
+    return output_dir or new_work_dir(spark, "gradebook")
+
+
 # ---- ingest -----------------------------------------------------------------
 def snapshot_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each progress file's UTC export time from its name, or why it has none."""
@@ -33,14 +41,22 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return gb.progress_header_cells.select(*cols).unionByName(gb.roster_header_cells.select(*cols))
 
 
-def ingest_progress_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long snapshot rows: one per good progress file, learner and activity."""
-    return gradebook(spark, data_dir).snapshots.select(*SNAPSHOT_COLUMNS)
+def ingest_progress_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Long snapshot rows: one per good progress file, learner and activity.
+
+    Writes the snapshot table (by course) and the progress part of the
+    quarantine below ``output_dir``, and returns the written snapshot table.
+    """
+    return publish.snapshots(gradebook(spark, data_dir), output_folder(spark, output_dir))
 
 
-def ingest_roster_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrolled learners of every good roster file with UTC due dates."""
-    return gradebook(spark, data_dir).enrolled
+def ingest_roster_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Enrolled learners of every good roster file with UTC due dates.
+
+    Writes the roster table and the roster part of the quarantine (bad files
+    and lines with bad due dates), and returns the written roster table.
+    """
+    return publish.roster(gradebook(spark, data_dir), output_folder(spark, output_dir))
 
 
 def roster_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +85,13 @@ def point_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     return gradebook(spark, data_dir).increments.drop("history_hash")
 
 
-def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gains per enrolled learner, activity and export, with deadline and days late."""
-    return gradebook(spark, data_dir).ledger.select(
+def build_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Gains per enrolled learner, activity and export, with deadline and days late.
+
+    Writes the ledger table (by course) and returns it.
+    """
+    written = publish.ledger(gradebook(spark, data_dir), output_folder(spark, output_dir))
+    return written.select(
         "roster_file", *KEY, "activity", "file_name", "snapshot_time", "due_date", "days_late", "points", "gain"
     )
 
@@ -98,9 +118,14 @@ def snapshot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- grades -----------------------------------------------------------------
-def grade_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final grades of every enrolled learner of every good roster file."""
-    return gradebook(spark, data_dir).grades.select(*GRADES_COLUMNS)
+def grade_assignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Final grades of every enrolled learner of every good roster file.
+
+    Writes the grades table partitioned by course and the quarantine of the
+    files and lines grading skipped; a rerun replaces the courses it grades.
+    Returns the written grades table.
+    """
+    return publish.grades(gradebook(spark, data_dir), output_folder(spark, output_dir))
 
 
 def grade_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,17 +138,21 @@ def grade_without_deadlines(spark: SparkSession, data_dir: str, threshold: int =
     return gradebook(spark, data_dir).grades_without_deadlines(threshold)
 
 
-def late_summary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpenalised gains by learner and days late, with margins, per roster file."""
-    from snapgrade.operators.summary import SUMMARY_COLUMNS
+def late_summary_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unpenalised gains by learner and days late, with margins, per roster file.
 
-    return gradebook(spark, data_dir).summary_by_day.select(*SUMMARY_COLUMNS)
+    Writes the summary table and returns it.
+    """
+    return publish.summary(gradebook(spark, data_dir), output_folder(spark, output_dir))
 
 
 # ---- data quality -----------------------------------------------------------
-def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file or line grading must skip, with the reason."""
-    return gradebook(spark, data_dir).quarantine
+def quarantine_bad_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every file or line grading must skip, with the reason.
+
+    Writes the quarantine table (by kind) and returns it.
+    """
+    return publish.quarantine(gradebook(spark, data_dir), output_folder(spark, output_dir))
 
 
 def unenrolled_learners(spark: SparkSession, data_dir: str) -> DataFrame:
