@@ -17,6 +17,10 @@ from snapgrade.plans.gradebook import Gradebook
 from snapgrade.sources.tables import load_tables
 
 
+# Columns of the ledger as jobs return it.
+LEDGER_VIEW = ["roster_file", *KEY, "activity", "file_name", "snapshot_time", "due_date", "days_late", "points", "gain"]
+
+
 def gradebook(spark: SparkSession, data_dir: str) -> Gradebook:
     return Gradebook(load_tables(spark, data_dir))
 
@@ -91,9 +95,7 @@ def build_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Writes the ledger table (by course) and returns it.
     """
     written = publish.ledger(gradebook(spark, data_dir), output_folder(spark, output_dir))
-    return written.select(
-        "roster_file", *KEY, "activity", "file_name", "snapshot_time", "due_date", "days_late", "points", "gain"
-    )
+    return written.select(*LEDGER_VIEW)
 
 
 def late_credit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +119,59 @@ def snapshot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals(gradebook(spark, data_dir).ledger)
 
 
+# ---- single grading steps ----------------------------------------------------
+# Each returns the output of one step of the grading flow, unwritten, so a
+# step can be inspected or reused on its own.
+def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress exports of all courses as one long table, blanks filled, points whole."""
+    return gradebook(spark, data_dir).snapshots.select(*SNAPSHOT_COLUMNS)
+
+
+def roster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolled learners of every good roster file with their UTC due dates."""
+    return gradebook(spark, data_dir).enrolled.select(*publish.ROSTER_COLUMNS)
+
+
+def dropped_columns(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
+    """Header cells of every file that grading drops for ``role``."""
+    return column_roles(spark, data_dir).where(F.col("role") == role)
+
+
+def subtotal_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header cells dropped because their name contains ``total``."""
+    return dropped_columns(spark, data_dir, "subtotal")
+
+
+def precomputed_grade_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header cells dropped as grades the export computed itself."""
+    return dropped_columns(spark, data_dir, "precomputed")
+
+
+def activity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity columns of every good file with their maximum points."""
+    gb = gradebook(spark, data_dir)
+    return quality.activity_columns(gb.progress_layouts, gb.good_progress_files).unionByName(
+        quality.activity_columns(gb.roster_layouts, gb.good_roster_files)
+    )
+
+
+def ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gains of enrolled learners on assigned activities, with deadline and days late."""
+    return gradebook(spark, data_dir).ledger.select(*LEDGER_VIEW)
+
+
+def summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The by-day cross-tabulation of gains with its margins, unwritten."""
+    from snapgrade.operators.summary import SUMMARY_COLUMNS
+
+    return gradebook(spark, data_dir).summary_by_day.select(*SUMMARY_COLUMNS)
+
+
+def grade_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final grades (percent, threshold, final points) of every roster file, unwritten."""
+    return gradebook(spark, data_dir).grades.select(*GRADES_COLUMNS)
+
+
 # ---- grades -----------------------------------------------------------------
 def grade_assignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Final grades of every enrolled learner of every good roster file.
