@@ -27,6 +27,23 @@ CORE = [
     "unenrolled_learners",
 ]
 
+REPORTS = [
+    "activity_completion",
+    "course_overview",
+    "days_late_distribution",
+    "deadline_snapshot_coverage",
+    "extensions_report",
+    "first_completion_times",
+    "grade_without_deadlines",
+    "late_share_by_activity",
+    "learner_transcript",
+    "missing_activity_columns",
+    "on_time_completion_rate",
+    "progress_at_deadline",
+    "top_penalized_learners",
+    "weekly_points",
+]
+
 
 def check(spark, data_dir: str, name: str) -> None:
     con = duck_connection(data_dir)
@@ -42,6 +59,6 @@ def test_small_tables(spark, small_dir, name):
     check(spark, small_dir, name)
 
 
-@pytest.mark.parametrize("name", CORE)
+@pytest.mark.parametrize("name", CORE + REPORTS)
 def test_odd_tables(spark, odd_dir, name):
     check(spark, odd_dir, name)
