@@ -1,6 +1 @@
-SELECT t.course_code, t.file_name, t.snapshot_time, count(*) AS uploads, min(u.uploaded_at) AS first_uploaded_at,
-  max(u.uploaded_at) AS last_uploaded_at,
-  date_diff('microsecond', t.snapshot_time, timezone('UTC', min(u.uploaded_at))) / 3600000000.0 AS lag_hours
-FROM ptimes2 t JOIN uploads u ON u.file_name = t.file_name AND u.kind = 'progress'
-WHERE t.snapshot_time IS NOT NULL
-GROUP BY t.course_code, t.file_name, t.snapshot_time
+SELECT course_code, file_name, snapshot_time, uploads, first_uploaded_at, last_uploaded_at, lag_hours FROM ulag

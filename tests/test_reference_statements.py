@@ -29,17 +29,26 @@ CORE = [
 
 REPORTS = [
     "activity_completion",
+    "completion_pace",
     "course_overview",
     "days_late_distribution",
     "deadline_snapshot_coverage",
     "extensions_report",
     "first_completion_times",
+    "grade_over_time",
     "grade_without_deadlines",
+    "late_summary_by_day",
+    "late_uploads",
     "late_share_by_activity",
     "learner_transcript",
     "missing_activity_columns",
     "on_time_completion_rate",
+    "penalty_what_if",
     "progress_at_deadline",
+    "progress_curve",
+    "quarantine_bad_files",
+    "roster_score_reconciliation",
+    "score_source_diff",
     "top_penalized_learners",
     "weekly_points",
 ]
