@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import defaultdict
+from datetime import timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -152,3 +153,58 @@ def test_stream_quarantine_equals_batch(spark, small_dir):
     gb = Gradebook(load_tables(spark, small_dir))
     want = spark_rows(gb.quarantine.select("kind", "course_code", "file_name", "line_no", "reason"))
     assert got == want, diff(got, want)
+
+
+def split_rows(src: str, dst: str, table: str, order) -> None:
+    """Write a table as several files, one per value of ``order(row)``, in ascending order."""
+    data = pq.read_table(f"{src}/{table}.parquet")
+    rows = data.to_pylist()
+    labels = [order(r) for r in rows]
+    for i, label in enumerate(sorted(set(labels))):
+        mask = [x == label for x in labels]
+        pq.write_table(data.filter(mask), f"{dst}/{table}_{i}.parquet")
+
+
+def test_stream_ingest_progress_headers_last_restart_equals_batch(spark, small_dir):
+    source = tempfile.mkdtemp(prefix="stream-source-")
+    # Data lines arrive first, spread over two files; every header line arrives last.
+    split_rows(small_dir, source, "progress_lines", lambda r: 2 if r["line_no"] == 1 else r["line_no"] % 2)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    jobs.stream_ingest_progress(spark, small_dir, source_dir=source, work_dir=work, max_files=1, stop_after=1)
+    got = spark_rows(jobs.stream_ingest_progress(spark, small_dir, source_dir=source, work_dir=work, max_files=1))
+    want = spark_rows(jobs.ingest_progress_reports(spark, small_dir, output_dir=tempfile.mkdtemp(prefix="batch-")))
+    assert got == want, diff(got, want)
+
+
+def test_stream_late_gains_newest_first_equals_batch(spark, small_dir):
+    source = tempfile.mkdtemp(prefix="stream-source-")
+    # Rosters first, then progress exports with the newest file names first, so
+    # older snapshots arrive after newer ones and earlier alerts get replaced.
+    names = sorted(set(pq.read_table(f"{small_dir}/progress_lines.parquet").column("file_name").to_pylist()))
+    rank = {n: i for i, n in enumerate(reversed(names))}
+    split_rows(small_dir, source, "roster_lines", lambda r: 0)
+    split_rows(small_dir, source, "progress_lines", lambda r: rank[r["file_name"]] // max(1, len(names) // 3))
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    jobs.stream_late_gains(spark, small_dir, source_dir=source, work_dir=work, max_files=1, stop_after=2)
+    got = spark_rows(jobs.stream_late_gains(spark, small_dir, source_dir=source, work_dir=work, max_files=1))
+    late = jobs.late_credit(spark, small_dir)
+    want = spark_rows(late.where((late.days_late > 0) & (late.gain != 0)))
+    assert got == want, diff(got, want)
+
+
+def test_stream_upload_counts_restart_equals_batch(spark, small_dir):
+    source = tempfile.mkdtemp(prefix="stream-source-")
+    # Upload rows in three interleaved files, so a day's rows come in separate batches.
+    counter = iter(range(10**9))
+    split_rows(small_dir, source, "uploads", lambda r: next(counter) % 3)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    jobs.stream_upload_counts(spark, small_dir, source_dir=source, work_dir=work, max_files=1, stop_after=1)
+    got = spark_rows(jobs.stream_upload_counts(spark, small_dir, source_dir=source, work_dir=work, max_files=1))
+    counts = defaultdict(lambda: [0, set()])
+    for r in pq.read_table(f"{small_dir}/uploads.parquet").to_pylist():
+        at = r["uploaded_at"]
+        cell = counts[(r["course_code"], r["kind"], at.astimezone(timezone.utc).date() if at else None)]
+        cell[0] += 1
+        cell[1].add(r["file_name"])
+    want = normalize_rows((c, k, d, n, len(f)) for (c, k, d), (n, f) in counts.items())
+    assert got == want, diff(got, want)
