@@ -25,3 +25,8 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for one job."""
     return "WITH\n" + _read("common") + "\n" + _read(name)
+
+
+def over_common(select: str) -> str:
+    """A statement that runs ``select`` over the shared reading rules."""
+    return "WITH\n" + _read("common") + "\n" + select
