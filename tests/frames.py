@@ -24,7 +24,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return value
     if isinstance(value, datetime):
         if value.tzinfo is not None:
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
@@ -38,8 +38,16 @@ def _norm(value):
     return value
 
 
+def _sort_value(v):
+    if v is None:
+        return 0
+    if isinstance(v, float):
+        return round(v, 6)
+    return v
+
+
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, str(type(v)), _sort_value(v)) for v in row)
 
 
 def normalize_rows(rows) -> list[tuple]:
@@ -62,3 +70,22 @@ def diff(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
     only_left = list((a - b).elements())[:limit]
     only_right = list((b - a).elements())[:limit]
     return f"{len(left)} vs {len(right)} rows; only spark: {only_left}; only duckdb: {only_right}"
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(left: list[tuple], right: list[tuple]) -> bool:
+    """Equal multisets of normalized rows, floats compared within a tolerance.
+
+    Rows are sorted on floats rounded to six places, then paired up, so sums
+    taken in another order still meet their partner.
+    """
+    if left == right:
+        return True
+    return len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right))

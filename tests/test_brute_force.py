@@ -19,7 +19,7 @@ from snapgrade.model import KEY
 from snapgrade.operators import uploads as upload_ops
 from snapgrade.plans.gradebook import Gradebook
 from snapgrade.sources.tables import load_tables
-from tests.frames import diff, normalize_rows, spark_rows
+from tests.frames import diff, normalize_rows, same_rows, spark_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -55,7 +55,7 @@ def test_identity_clusters_match_union_find(spark, data_dir):
         members[find(n)].append(n)
     want = sorted((*n, len(members[find(n)]), *min(members[find(n)])) for n in nodes)
     got = spark_rows(jobs.learner_identity_clusters(spark, data_dir))
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
 
 
 def test_overtaken_exports_match_pair_count(spark, data_dir):
@@ -74,7 +74,7 @@ def test_overtaken_exports_match_pair_count(spark, data_dir):
         if r["lag_hours"] > 48 or overtaken > 0:
             want.append((r["course_code"], r["file_name"], r["snapshot_time"], r["first_uploaded_at"], r["lag_hours"], overtaken))
     got = spark_rows(jobs.late_uploads(spark, data_dir))
-    assert got == normalize_rows(want), diff(got, normalize_rows(want))
+    assert same_rows(got, normalize_rows(want)), diff(got, normalize_rows(want))
 
 
 def test_top_penalized_learners_match_full_sort(spark, data_dir):
@@ -94,7 +94,7 @@ def test_top_penalized_learners_match_full_sort(spark, data_dir):
         for rank, (neg_lost, learner, gain, credit_h) in enumerate(sorted(items)[:10], start=1):
             want.append((course, rank, *learner, gain, credit_h / 100, -neg_lost / 100))
     got = spark_rows(jobs.top_penalized_learners(spark, data_dir))
-    assert got == normalize_rows(want), diff(got, normalize_rows(want))
+    assert same_rows(got, normalize_rows(want)), diff(got, normalize_rows(want))
 
 
 def test_penalty_what_if_at_policy_rate_is_the_grade(spark, data_dir):
@@ -142,7 +142,7 @@ def test_stream_grades_restart_equals_batch(spark, small_dir):
     jobs.stream_grades(spark, small_dir, source_dir=source, work_dir=work, max_files=1, stop_after=1)
     got = spark_rows(jobs.stream_grades(spark, small_dir, source_dir=source, work_dir=work, max_files=1))
     want = spark_rows(jobs.grade_rows(spark, small_dir))
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
 
 
 def test_stream_quarantine_equals_batch(spark, small_dir):
@@ -152,7 +152,7 @@ def test_stream_quarantine_equals_batch(spark, small_dir):
     got = spark_rows(jobs.stream_quarantine(spark, small_dir, source_dir=source, max_files=2))
     gb = Gradebook(load_tables(spark, small_dir))
     want = spark_rows(gb.quarantine.select("kind", "course_code", "file_name", "line_no", "reason"))
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
 
 
 def split_rows(src: str, dst: str, table: str, order) -> None:
@@ -173,7 +173,7 @@ def test_stream_ingest_progress_headers_last_restart_equals_batch(spark, small_d
     jobs.stream_ingest_progress(spark, small_dir, source_dir=source, work_dir=work, max_files=1, stop_after=1)
     got = spark_rows(jobs.stream_ingest_progress(spark, small_dir, source_dir=source, work_dir=work, max_files=1))
     want = spark_rows(jobs.ingest_progress_reports(spark, small_dir, output_dir=tempfile.mkdtemp(prefix="batch-")))
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
 
 
 def test_stream_late_gains_newest_first_equals_batch(spark, small_dir):
@@ -189,7 +189,7 @@ def test_stream_late_gains_newest_first_equals_batch(spark, small_dir):
     got = spark_rows(jobs.stream_late_gains(spark, small_dir, source_dir=source, work_dir=work, max_files=1))
     late = jobs.late_credit(spark, small_dir)
     want = spark_rows(late.where((late.days_late > 0) & (late.gain != 0)))
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
 
 
 def test_stream_upload_counts_restart_equals_batch(spark, small_dir):
@@ -207,4 +207,4 @@ def test_stream_upload_counts_restart_equals_batch(spark, small_dir):
         cell[0] += 1
         cell[1].add(r["file_name"])
     want = normalize_rows((c, k, d, n, len(f)) for (c, k, d), (n, f) in counts.items())
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)

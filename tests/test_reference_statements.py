@@ -11,7 +11,7 @@ import pytest
 
 from snapgrade import jobs
 from snapgrade.sql import available, reference_sql
-from tests.frames import diff, duck_connection, duck_rows, spark_rows
+from tests.frames import diff, duck_connection, duck_rows, same_rows, spark_rows
 
 CORE = [
     "snapshot_times",
@@ -60,7 +60,7 @@ def check(spark, data_dir: str, name: str) -> None:
     columns, want = duck_rows(con, reference_sql(name))
     got = spark_rows(df)
     assert df.columns == columns
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
 
 
 @pytest.mark.parametrize("name", available())
