@@ -34,16 +34,27 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process that shares local folders."""
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one if unset."""
+    """The folder all executors share, also set as Spark's checkpoint folder.
+
+    Spark nests a new subfolder each time its checkpoint folder is set, so it
+    is set once per session and left alone after that.  A cluster session that
+    names no shared folder is an error: files written to one machine's disk
+    would be missing on the others.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="snapgrade-")
-    sc.setCheckpointDir(current)
-    return current.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not folder and not runs_on_one_machine(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(folder or tempfile.mkdtemp(prefix="snapgrade-"))
+    return (folder or sc.getCheckpointDir()).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
