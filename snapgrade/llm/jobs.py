@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgrade.llm import quality
+from snapgrade.llm import near_dedup, quality
 from snapgrade.sources.tables import read_table
 
 
@@ -13,3 +13,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its counts and whether the quality rules keep it."""
     judged = quality.judge_documents(read_table(spark, data_dir, "documents"))
     return judged.select(F.col("row.doc_id").alias("doc_id"), *quality.MEASURES)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates and whether it is the one to keep."""
+    found = near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
