@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgrade.llm import near_dedup, quality
+from snapgrade.llm import decontamination, near_dedup, quality
 from snapgrade.sources.tables import read_table
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, also with some words changed."""
+    found = decontamination.find_items(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.drop("text_key")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its counts and whether the quality rules keep it."""
     judged = quality.judge_documents(read_table(spark, data_dir, "documents"))
