@@ -6,13 +6,12 @@ leading zeros and ten bits of mantissa, 16 bits together. Four registers make a
 band, which fills one 64-bit value exactly, so the 32 bands are the sketch.
 
 1. Documents with equal sets are one class, whatever their number.
-2. Classes that share a band are candidates. Each is compared with the least
-   class of the band, so a group of any size costs one comparison per member.
-3. What these links leave apart within a band is compared pair by pair between
-   the components found so far, in blocks of bounded size.
-4. Candidates whose sketches agree too little, after correcting for registers
-   that agree by chance, are dropped; the rest are linked only if their full
-   sets are similar enough.
+2. Classes that share a band are candidates. Each is first compared with the hub
+   of the band, so a group of any size costs one comparison per member. Pairs
+   whose sketches agree too little, after correcting for registers that agree by
+   chance, are dropped; the rest are linked if their full sets are similar enough.
+3. Components that still meet in a band are compared by their full sets in blocks
+   of bounded size. A block gives one link per pair of components, never all pairs.
 
 Two sets with a similarity of exactly 0.75 share no band with a probability of
 about (1 - 0.75^4)^32 = 5e-6.
@@ -47,8 +46,8 @@ MANTISSA_BITS = 10
 CHANCE_AGREEMENT = 1 / 3 / 2**MANTISSA_BITS
 #: Estimates lie within four standard errors (0.038 each) of the true similarity.
 MIN_ESTIMATE = MIN_PERCENT / 100 - 4 * 0.038
-#: Classes of one band compared with each other in one task.
-BLOCK_CLASSES = 1000
+#: Shingles of one band's classes that a task holds as one block.
+BLOCK_SHINGLES = 500_000
 
 #: For an empty bucket, the buckets to copy from, in the order they are tried.
 _DETOURS = np.random.default_rng(11).integers(0, BUCKETS, (512, BUCKETS))
@@ -128,24 +127,42 @@ def _agreement(a: str, b: str) -> Column:
     return (count / BUCKETS - CHANCE_AGREEMENT) / (1 - CHANCE_AGREEMENT)
 
 
-def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of similar sketches in different components, from rows that each hold two blocks of a band's classes."""
+def _similar(common: np.ndarray, total: np.ndarray) -> np.ndarray:
+    return 100 * common >= MIN_PERCENT * (total - common)
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between components, from rows that each hold two blocks of a band's classes with their full sets.
+
+    Each class is compared with all classes of other components at once, and
+    one link joins two components for good, so links are fewer than classes.
+    """
     for batch in batches:
         for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            left, right = ([m for m in row["members"] if m["side"] != s] for s in (1, 0))
-            bands = np.array([m["bands"] for m in right], np.int64).view(np.uint16).reshape(len(right), -1)
-            labels = np.array([m["label"].hex() for m in right])
-            names = np.array([m["node"].hex() for m in right])
-            pairs = []
-            for m in left:
-                other = np.flatnonzero((labels != m["label"].hex()) & (names != m["node"].hex()))
-                own = np.array(m["bands"], np.int64).view(np.uint16)
-                share = (bands[other] == own).mean(axis=1)
-                near = other[(share - CHANCE_AGREEMENT) / (1 - CHANCE_AGREEMENT) >= MIN_ESTIMATE]
-                pairs += [(m["node"], right[k]["node"]) for k in near]
-            if pairs:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*pairs)], ["a", "b"])
+            members = batch.column("members").slice(i, 1).flatten()
+            node, label, side = (members.field(c).to_pylist() for c in ("node", "label", "side"))
+            lists = members.field("shingles")
+            sizes = np.diff(lists.offsets.to_numpy())
+            values, shingle = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+            ends = np.cumsum(sizes)
+            root = np.unique(np.array([x.hex() for x in label]), return_inverse=True)[1]
+            largest = np.bincount(root).argmax()
+            marks, found = np.zeros(len(values), np.int64), []
+            side = np.array(side)
+            for k in np.flatnonzero((side != 1) & ((side != 2) | (root != largest))):
+                other = (side != 0) & (root != root[k])
+                if not other.any():
+                    continue
+                own = shingle[ends[k] - sizes[k]:ends[k]]
+                marks[own] = 1
+                common = np.add.reduceat(marks[shingle], ends - sizes)
+                marks[own] = 0
+                for m in np.flatnonzero(other & _similar(common, sizes + sizes[k])):
+                    if root[m] != root[k]:
+                        root[root == root[m]] = root[k]
+                        found.append((node[k], node[m]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], ["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -157,20 +174,35 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sized.where(f"100 * common >= {MIN_PERCENT} * (total - common)").select("a", "b")
 
 
-def _left_apart(members: DataFrame, labels: DataFrame, classes: DataFrame) -> DataFrame:
-    """Candidate pairs between the components that still meet in one band."""
-    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    apart = labelled.where("size > 2").groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    open_members = labelled.join(apart.where("low != high").select("bucket"), "bucket").join(classes.select("node", "bands"), "node")
-    n_blocks = F.ceil(F.col("size") / BLOCK_CLASSES).cast("int")
-    blocked = open_members.withColumn("own", F.pmod(F.xxhash64("node"), n_blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    member = F.struct("node", "label", "bands",
-                      F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"))
+def _stars(members: DataFrame) -> DataFrame:
+    """Pair each class of a band with the band's hub, the one that meets the most classes over all bands.
+
+    Copies with changes of their own resemble the text they were made from more
+    than each other, and that text is the one that shares most bands with them.
+    """
+    meetings = members.groupBy("node").agg(F.sum("size").alias("meetings"))
+    hubs = members.join(meetings, "node").groupBy("bucket").agg(F.max(F.struct("meetings", "node")).alias("hub"))
+    pairs = members.join(hubs, "bucket").where("node != hub.node")
+    return pairs.select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b")).distinct()
+
+
+def _bridges(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the components that still meet in one band.
+
+    A band's classes are dealt into blocks of bounded size, and each pair of
+    blocks is one piece of work.
+    """
+    labelled = members.where("size > 2").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    apart = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    named = labelled.join(apart.select("bucket"), "bucket").select("bucket", "node", "label")
+    work = named.join(sets, "node")
+    blocks_of = work.groupBy("bucket").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("n"))
+    blocked = work.join(blocks_of, "bucket").withColumn("own", F.pmod(F.xxhash64("node"), "n").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
     paired = blocked.groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
-        F.collect_list(member).alias("members"))
-    pairs = paired.select("members").mapInArrow(_cross_pairs, "a binary, b binary")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        F.collect_list(F.struct("node", "label", "shingles", side.alias("side"))).alias("members"))
+    return paired.select("members").mapInArrow(_block_links, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -195,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("bands").alias("bands")), "classes")
 
     banded = classes.select("node", F.posexplode("bands")).select("node", F.xxhash64("pos", "col").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(banded.join(shared, "bucket"), "members")
     touched = members.select("node").distinct().join(classes, "node").select("node", "row.*").hint("shuffle_hash")
     same_row = keyed["doc_id"].eqNullSafe(touched["doc_id"]) & (keyed["text_key"] == touched["text_key"])
@@ -203,10 +235,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(texts.mapInArrow(_set_batches, "node binary, shingles array<long>"), "sets")
 
     sketch = lambda name, bands: classes.select(F.col("node").alias(name), F.col("bands").alias(bands))
-    stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    stars = stored(_stars(members), "stars")
     stars = stars.join(sketch("b", "right"), "b").join(sketch("a", "left"), "a").where(_agreement("left", "right") >= MIN_ESTIMATE)
     links = stored(_confirmed(stars.select("a", "b"), sets), "links")
-    further = stored(_confirmed(_left_apart(members, component_labels(links), classes), sets), "further")
+    further = stored(_bridges(members, component_labels(links), sets), "further")
     labels = component_labels(links.unionByName(further))
 
     named = rows.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
