@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgrade.llm import decontamination, near_dedup, quality
+from snapgrade.llm import decontamination, near_dedup, quality, secrets
 from snapgrade.sources.tables import read_table
 
 
@@ -26,3 +26,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates and whether it is the one to keep."""
     found = near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its counts of credentials and the places of all their parts."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"), *map(count, secrets.STRONG_KINDS),
+        F.sha2(secrets.listed("strong"), 256).alias("base_sha256"), secrets.listed("spans").alias("spans"))
