@@ -95,7 +95,7 @@ class ItemIndex:
     """The items of one block, ready to be looked for."""
 
     def __init__(self, texts: list[str]):
-        words = Words([t.encode() for t in texts], fold_case=True)
+        words = Words(texts, fold_case=True)
         own = [words.hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
         lengths = {len(w) for w in own if len(w) >= MIN_ITEM_WORDS}
         self.numbers = {n: np.array([i for i, w in enumerate(own) if len(w) == n]) for n in lengths}
@@ -110,7 +110,7 @@ class ItemIndex:
         for runs in self.runs.values():
             self.bitmap[runs >> np.uint64(64 - _BITMAP_BITS)] = True
 
-    def find(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
+    def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, first word, edit distance) of the closest occurrence of each item in each text."""
         if not self.numbers:
             return

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgrade.llm import decontamination, near_dedup, quality, secrets
+from snapgrade.llm import decontamination, near_dedup, packing, quality, secrets
 from snapgrade.sources.tables import read_table
 
 
@@ -35,3 +37,12 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("row.doc_id").alias("doc_id"), *map(count, secrets.STRONG_KINDS),
         F.sha2(secrets.listed("strong"), 256).alias("base_sha256"), secrets.listed("spans").alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of every document with its place in a training sequence.
+
+    The tokenizer's folder is the one that TOKENIZER_DIR names, unless given.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))

@@ -53,7 +53,7 @@ BLOCK_SHINGLES = 500_000
 _DETOURS = np.random.default_rng(11).integers(0, BUCKETS, (512, BUCKETS))
 
 
-def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
+def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     words = Words(texts, fold_case=True)
     sets = []

@@ -14,7 +14,7 @@ import numpy as np
 
 #: Bytes hashed at once; it bounds the memory of the running sums.
 PIECE = 1 << 19
-#: Bytes of text handled as one block of documents.
+#: Characters of text handled as one block of documents.
 BLOCK = 1 << 22
 
 _BASE = 0x9E3779B97F4A7C15
@@ -79,11 +79,11 @@ def hash_words(data: bytes, fold_case: bool = False) -> tuple[np.ndarray, np.nda
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def blocks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """The texts as UTF-8 in blocks of about BLOCK bytes, each with the position of its first text; null is empty."""
+def blocks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
+    """The texts in blocks of about BLOCK characters, each with the position of its first text; null is empty."""
     first, size, block = 0, 0, []
     for i, text in enumerate(texts):
-        block.append((text or "").encode())
+        block.append(text or "")
         size += len(block[-1])
         if size >= BLOCK:
             yield first, block
@@ -95,7 +95,8 @@ def blocks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
 class Words:
     """The words of a block of texts; those of text i lie at bounds[i] to bounds[i + 1]."""
 
-    def __init__(self, texts: list[bytes], fold_case: bool = False):
+    def __init__(self, texts: list[str], fold_case: bool = False):
+        texts = [text.encode() for text in texts]
         self.data = b"\n".join(texts)
         self.starts, self.ends, self.hashes = hash_words(self.data, fold_case)
         offsets = np.cumsum([0] + [len(t) + 1 for t in texts])
