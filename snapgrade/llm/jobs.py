@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgrade.llm import decontamination, near_dedup, packing, quality, secrets
+from snapgrade.llm import decontamination, near_dedup, packing, quality, secrets, substring_dedup
 from snapgrade.sources.tables import read_table
 
 
@@ -46,3 +46,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return packing.pack_documents(read_table(spark, data_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with how many words lie in repeated passages, and a digest of the words left."""
+    left = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
