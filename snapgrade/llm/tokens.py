@@ -1,16 +1,19 @@
 """Token ids of whole texts, with the ids of frequent words remembered.
 
-A tokenizer that drops white space encodes each run of other characters on its
-own, so the ids of a text are those of its runs one after another. Most runs
-come again and again. New ones are encoded together, kept apart by a mark that
+This suits tokenizers that take text as small letters, drop white space and never
+join letters with stops. They encode each run of other characters on its own, so
+the ids of a text are those of its runs one after another. Most runs come again
+and again. New ones are encoded together, kept apart by a mark that
 does not occur in them and has an id of its own.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 END_OF_TEXT = 1
@@ -19,18 +22,60 @@ REMEMBERED = 700_000
 _MARKS = "~^|\\"
 
 
+def plain_word_encoding(tokenizer: Tokenizer) -> tuple[tiktoken.Encoding, np.ndarray] | None:
+    """A faster encoding of the same vocabulary for small Latin letters, with a flag for each id that ends a word.
+
+    It holds if the vocabulary marks word ends and numbers its pieces in the
+    order of its merges; a zero byte stands for the end. Otherwise there is none.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    suffix, ids = model.get("end_of_word_suffix"), model["vocab"]
+    merged = [ids["".join(pair)] for pair in model.get("merges", [])]
+    if not suffix or merged != sorted(merged):
+        return None
+    # Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks, ends = {}, np.zeros(max(ids.values()) + 1, bool)
+    for piece, number in ids.items():
+        word = piece.removesuffix(suffix)
+        if all(c in byte_of for c in word) and word:
+            ends[number] = word != piece
+            ranks[bytes(byte_of[c] for c in word) + b"\0" * (word != piece)] = number
+    return tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}), ends
+
+
+def _is_plain(word: str) -> bool:
+    """Letters up to U+012F only, which have one form each and simple small letters."""
+    return word.isalpha() and max(word) < "\u0130"
+
+
+def _parts(run: str) -> tuple[str, str]:
+    """A plain word in small letters and the stops after it, which are encoded apart; any other run stays whole."""
+    word = run.rstrip(".,;:!?")
+    return (word.lower(), run[len(word):]) if _is_plain(word) else (run, "")
+
+
 class WordTokenizer:
-    """Encodes with a tokenizer file whose pieces never reach over white space."""
+    """Encodes with the file of such a tokenizer."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         ids = {mark: self._ids(mark) for mark in _MARKS}
         self.marks = {mark: own[0] for mark, own in ids.items() if len(own) == 1}
         self.known: dict[str, bytes] = {"": b""}
+        self.plain = plain_word_encoding(self.tokenizer)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _learn_plain(self, words: list[str]) -> None:
+        encoding, word_ends = self.plain
+        ids = np.array(encoding.encode_ordinary("\0".join(words) + "\0"), "<u4")
+        ends, data = (np.flatnonzero(word_ends[ids]) + 1) * 4, ids.tobytes()
+        self.known.update((word, data[a:b]) for word, a, b in zip(words, [0, *ends.tolist()], ends.tolist()))
+
     def _learn(self, runs: list[str]) -> None:
         joined = " ".join(runs)
         mark = next((m for m in self.marks if m not in joined), None)
@@ -49,11 +94,19 @@ class WordTokenizer:
         """The ids of each text, without special tokens."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         used = set().union(*split)
-        new = list(used.difference(self.known))
+        new = used.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {"": b""}
-            new = list(used - {""})
-        for k in range(0, len(new), 5000):
-            self._learn(new[k:k + 5000])
+            new = used - {""}
+        parts = {run: _parts(run) for run in new}
+        unknown = list({part for pair in parts.values() for part in pair}.difference(self.known))
+        if self.plain:
+            plain = [word for word in unknown if _is_plain(word) and word == word.lower()]
+            if plain:
+                self._learn_plain(plain)
+            unknown = [run for run in unknown if run not in self.known]
+        for k in range(0, len(unknown), 5000):
+            self._learn(unknown[k:k + 5000])
+        self.known.update((run, self.known[a] + self.known[b]) for run, (a, b) in parts.items())
         for runs in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, runs)), "<u4")
