@@ -7,9 +7,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgrade.llm import decontamination, near_dedup, packing, quality, secrets, substring_dedup
+from snapgrade.config import new_work_dir
+from snapgrade.llm import (
+    decontamination,
+    licenses,
+    near_dedup,
+    packing,
+    quality,
+    secrets,
+    substring_dedup,
+    token_count,
+    url_filter,
+    warc,
+)
 from snapgrade.sources.tables import read_table
 
+#: Listed verdicts on addresses by host and path.
+URL_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
+
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, also with some words changed."""
@@ -52,3 +73,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with how many words lie in repeated passages, and a digest of the words left."""
     left = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's address with the verdict of the rules or of its path's template."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in a document."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every page to seekable WARC bundles, then return what the bundles hold."""
+    folder = output_dir or new_work_dir(spark, "archives")
+    return warc.read_bundles(warc.write_bundles(read_table(spark, data_dir, "pages"), folder), folder)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document with its words and its tokens under a unigram vocabulary."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_count.count_tokens(read_table(spark, data_dir, "documents"), os.path.join(folder, "piece_bpe_32k.model"))
