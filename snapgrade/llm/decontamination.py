@@ -171,7 +171,7 @@ def _finder(items: list[tuple]) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex([text for _, text in items])
         for batch in batches:
-            for first, texts in blocks(batch.column("text").to_pylist()):
+            for first, texts in blocks(batch.column("text")):
                 rows = list(index.find(texts))
                 if rows:
                     text, item, start, distance = zip(*rows)

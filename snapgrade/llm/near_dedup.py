@@ -100,7 +100,7 @@ def _set_key(values: np.ndarray) -> bytes:
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in blocks(batch.column("text").to_pylist()):
+        for first, texts in blocks(batch.column("text")):
             sets = shingle_sets(texts)
             full = [i for i, s in enumerate(sets) if len(s)]
             rows = dict(zip(full, sketches([sets[i] for i in full]).view(np.int64))) if full else {}
@@ -114,7 +114,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in blocks(batch.column("text").to_pylist()):
+        for first, texts in blocks(batch.column("text")):
             sets = [s.view(np.int64) for s in shingle_sets(texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node").slice(first, len(texts)), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])

@@ -108,7 +108,7 @@ def _pieces(tokenizer_path: str, size: int) -> Callable[[Iterator[pa.RecordBatch
         end = np.array([END_OF_TEXT], "<u4")
         for batch in batches:
             rows, found = [], []
-            for first, texts in blocks(batch.column("text").to_pylist()):
+            for first, texts in blocks(batch.column("text")):
                 for i, ids in enumerate(tokenizer.encode(texts), first):
                     ids = np.concatenate([ids, end])
                     for piece, start in enumerate(range(0, len(ids), size)):

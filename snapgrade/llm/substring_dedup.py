@@ -69,7 +69,7 @@ def _hash_rows(hashes: np.ndarray, texts: np.ndarray, keys: np.ndarray) -> pa.Re
 def _anchors(batches: Batches) -> Batches:
     for batch in batches:
         keys = batch.column("key").to_numpy()
-        for first, texts in blocks(batch.column("text").to_pylist()):
+        for first, texts in blocks(batch.column("text")):
             runs = Runs(Words(texts), ANCHOR_WORDS)
             at = runs.anchors()
             yield _hash_rows(runs.hashes[at], runs.text[at], keys[first:])
@@ -79,7 +79,7 @@ def _windows_around(batches: Batches) -> Batches:
     """Hashes of the windows that hold one of the text's repeated anchors."""
     for batch in batches:
         keys, found = batch.column("key").to_numpy(), batch.column("hashes")
-        for first, texts in blocks(batch.column("text").to_pylist()):
+        for first, texts in blocks(batch.column("text")):
             words = Words(texts)
             runs, windows = Runs(words, ANCHOR_WORDS), Runs(words, WINDOW_WORDS)
             at = runs.anchors()
@@ -125,7 +125,7 @@ def _removal(columns: list[str]) -> Callable[[Batches], Batches]:
     def remove(batches: Batches) -> Batches:
         for batch in batches:
             found = batch.column("hashes")
-            for first, texts in blocks(batch.column("text").to_pylist()):
+            for first, texts in blocks(batch.column("text")):
                 own = found.slice(first, len(texts))
                 n_words, n_removed, kept = [], [], []
                 for text, hashes in zip(texts, own):
@@ -152,7 +152,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and kept_text: the words that are left, joined by single spaces."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     anchors = _repeated_by_text(keyed.mapInArrow(_anchors, "hash long, key long"))
-    around = keyed.join(anchors, "key").select("key", "text", "hashes")
+    # The same columns as in the last join, so that Spark moves the texts only once.
+    around = keyed.join(anchors, "key").select("doc_id", "text", "key", "hashes")
     windows = _repeated_by_text(around.mapInArrow(_windows_around, "hash long, key long"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return keyed.join(windows, "key", "left").select("doc_id", "text", "hashes").mapInArrow(

@@ -88,7 +88,7 @@ def _counting(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         if path not in _counters:
             _counters[path] = PieceCounter(unigram_scores(path))
         for batch in batches:
-            for first, texts in blocks(batch.column("text").to_pylist()):
+            for first, texts in blocks(batch.column("text")):
                 words, tokens = zip(*map(_counters[path].count, texts))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(texts)), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())],

@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Bytes hashed at once; it bounds the memory of the running sums.
 PIECE = 1 << 19
 #: Characters of text handled as one block of documents.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
 _IS_SPACE = np.zeros(256, bool)
@@ -79,15 +80,16 @@ def hash_words(data: bytes, fold_case: bool = False) -> tuple[np.ndarray, np.nda
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def blocks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """The texts in blocks of about BLOCK characters, each with the position of its first text; null is empty."""
+def blocks(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a column in blocks of about BLOCK characters, each with the position of its first text; null is empty."""
     first, size, block = 0, 0, []
-    for i, text in enumerate(texts):
-        block.append(text or "")
-        size += len(block[-1])
+    for at in range(0, len(column), 100):
+        for text in column.slice(at, 100).to_pylist():
+            block.append(text or "")
+            size += len(block[-1])
         if size >= BLOCK:
             yield first, block
-            first, size, block = i + 1, 0, []
+            first, size, block = at + 100, 0, []
     if block:
         yield first, block
 
