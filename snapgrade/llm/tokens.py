@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 
 END_OF_TEXT = 1
 #: Runs remembered; beyond that the memory starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
+STOPS = ".,;:!?"
 _MARKS = "~^|\\"
 
 
@@ -46,17 +47,6 @@ def plain_word_encoding(tokenizer: Tokenizer) -> tuple[tiktoken.Encoding, np.nda
     return tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}), ends
 
 
-def _is_plain(word: str) -> bool:
-    """Letters up to U+012F only, which have one form each and simple small letters."""
-    return word.isalpha() and max(word) < "\u0130"
-
-
-def _parts(run: str) -> tuple[str, str]:
-    """A plain word in small letters and the stops after it, which are encoded apart; any other run stays whole."""
-    word = run.rstrip(".,;:!?")
-    return (word.lower(), run[len(word):]) if _is_plain(word) else (run, "")
-
-
 class WordTokenizer:
     """Encodes with the file of such a tokenizer."""
 
@@ -71,6 +61,8 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn_plain(self, words: list[str]) -> None:
+        if not words:
+            return
         encoding, word_ends = self.plain
         ids = np.array(encoding.encode_ordinary("\0".join(words) + "\0"), "<u4")
         ends, data = (np.flatnonzero(word_ends[ids]) + 1) * 4, ids.tobytes()
@@ -98,15 +90,21 @@ class WordTokenizer:
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {"": b""}
             new = used - {""}
-        parts = {run: _parts(run) for run in new}
-        unknown = list({part for pair in parts.values() for part in pair}.difference(self.known))
-        if self.plain:
-            plain = [word for word in unknown if _is_plain(word) and word == word.lower()]
-            if plain:
-                self._learn_plain(plain)
-            unknown = [run for run in unknown if run not in self.known]
+        parts, words, others = [], set(), set()
+        for run in new:
+            word = run.rstrip(STOPS)
+            # Letters up to U+012F have one form each and simple small letters.
+            if self.plain and word.isalpha() and (word.isascii() or max(word) < "\u0130"):
+                small, stops = word.lower(), run[len(word):]
+                words.add(small)
+                others.add(stops)
+                parts.append((run, small, stops))
+            else:
+                others.add(run)
+        self._learn_plain(list(words.difference(self.known)))
+        unknown = list(others.difference(self.known))
         for k in range(0, len(unknown), 5000):
             self._learn(unknown[k:k + 5000])
-        self.known.update((run, self.known[a] + self.known[b]) for run, (a, b) in parts.items())
+        self.known.update([(run, self.known[small] + self.known[stops]) for run, small, stops in parts])
         for runs in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, runs)), "<u4")
