@@ -17,8 +17,9 @@ def percent_to_points(max_points: Column, pct: Column) -> Column:
 
 
 def cell_percent(cell: Column) -> Column:
-    """A percent cell as double; blank, missing or non-numeric is 0."""
-    return F.coalesce(cell.try_cast("double"), F.lit(0.0))
+    """A percent cell as double; blank, missing, non-numeric or non-finite is 0."""
+    value = cell.try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value).otherwise(0.0)
 
 
 def credit_hundredths(gain: Column, days_late: Column, penalty_pct: Column) -> Column:

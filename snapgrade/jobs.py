@@ -51,7 +51,8 @@ def ingest_progress_reports(spark: SparkSession, data_dir: str, output_dir: str
     Writes the snapshot table (by course) and the progress part of the
     quarantine below ``output_dir``, and returns the written snapshot table.
     """
-    return publish.snapshots(gradebook(spark, data_dir), output_folder(spark, output_dir))
+    with gradebook(spark, data_dir) as gb:
+        return publish.snapshots(gb, output_folder(spark, output_dir))
 
 
 def ingest_roster_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +61,8 @@ def ingest_roster_reports(spark: SparkSession, data_dir: str, output_dir: str |
     Writes the roster table and the roster part of the quarantine (bad files
     and lines with bad due dates), and returns the written roster table.
     """
-    return publish.roster(gradebook(spark, data_dir), output_folder(spark, output_dir))
+    with gradebook(spark, data_dir) as gb:
+        return publish.roster(gb, output_folder(spark, output_dir))
 
 
 def roster_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +96,8 @@ def build_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Writes the ledger table (by course) and returns it.
     """
-    written = publish.ledger(gradebook(spark, data_dir), output_folder(spark, output_dir))
-    return written.select(*LEDGER_VIEW)
+    with gradebook(spark, data_dir) as gb:
+        return publish.ledger(gb, output_folder(spark, output_dir)).select(*LEDGER_VIEW)
 
 
 def late_credit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +182,8 @@ def grade_assignments(spark: SparkSession, data_dir: str, output_dir: str | None
     files and lines grading skipped; a rerun replaces the courses it grades.
     Returns the written grades table.
     """
-    return publish.grades(gradebook(spark, data_dir), output_folder(spark, output_dir))
+    with gradebook(spark, data_dir) as gb:
+        return publish.grades(gb, output_folder(spark, output_dir))
 
 
 def grade_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +201,8 @@ def late_summary_by_day(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Writes the summary table and returns it.
     """
-    return publish.summary(gradebook(spark, data_dir), output_folder(spark, output_dir))
+    with gradebook(spark, data_dir) as gb:
+        return publish.summary(gb, output_folder(spark, output_dir))
 
 
 # ---- data quality -----------------------------------------------------------
@@ -207,7 +211,8 @@ def quarantine_bad_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Writes the quarantine table (by kind) and returns it.
     """
-    return publish.quarantine(gradebook(spark, data_dir), output_folder(spark, output_dir))
+    with gradebook(spark, data_dir) as gb:
+        return publish.quarantine(gb, output_folder(spark, output_dir))
 
 
 def unenrolled_learners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,14 +469,18 @@ def write_grade_files(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write one wide grades CSV per roster file."""
     from snapgrade.plans import reports as plan
 
-    return plan.write_grade_files(gradebook(spark, data_dir), plan.default_output(spark, "grade-files", output_dir))
+    with gradebook(spark, data_dir) as gb:
+        written = plan.write_grade_files(gb, plan.default_output(spark, "grade-files", output_dir))
+        return publish.publish(written, output_folder(spark, None))
 
 
 def write_summary_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one by-day summary CSV per roster file of a course with two or more exports."""
     from snapgrade.plans import reports as plan
 
-    return plan.write_summary_files(gradebook(spark, data_dir), plan.default_output(spark, "summary-files", output_dir))
+    with gradebook(spark, data_dir) as gb:
+        written = plan.write_summary_files(gb, plan.default_output(spark, "summary-files", output_dir))
+        return publish.publish(written, output_folder(spark, None))
 
 
 def grades_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,10 @@ Identities are linked when they share a non-empty student id, primary email
 or school email (emails compared after lower-casing ASCII letters).  Clusters
 are the connected components of those links.
 
-The components are found by min-label propagation over the bipartite graph
-of identities and shared values: each value takes the least label of its
-identities, each identity the least label of its values, until nothing
-changes.  Every round is two aggregations, so a value shared by very many
-identities is combined map-side rather than gathered into one task.  Each
-round's labels are checkpointed to cut the lineage.
+Identities are numbered once, on a checkpointed table.  Each shared value then
+links its identities to the least number among them, so a value shared by very
+many identities gives one link each, and the components of those links are the
+clusters, however long the chains between identities are.
 """
 
 from __future__ import annotations
@@ -20,55 +18,29 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from snapgrade.config import shared_dir
 from snapgrade.model import KEY
-
-# Enough rounds for any component of diameter up to twice this.
-MAX_ROUNDS = 100
+from snapgrade.operators.components import component_labels
 
 
 def ascii_lower(col: Column) -> Column:
     return F.translate(col, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def identity_links(nodes: DataFrame) -> DataFrame:
-    """(node, value) pairs: the shared values that can link identities."""
-    node = F.struct(*[F.col(k) for k in KEY]).alias("node")
-    values = F.array(
+def shared_values() -> Column:
+    """The values of an identity that can link it to others, each marked with its kind; blank ones are null."""
+    return F.array(
         F.when(F.col("student_id") != "", F.concat(F.lit("id:"), F.col("student_id"))),
         F.when(F.col("primary_email") != "", F.concat(F.lit("pe:"), ascii_lower(F.col("primary_email")))),
         F.when(F.col("school_email") != "", F.concat(F.lit("se:"), ascii_lower(F.col("school_email")))),
     )
-    return nodes.select(node, F.explode(values).alias("value")).where(F.col("value").isNotNull())
-
-
-def connected_labels(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Each node with the least node of its component as ``label``."""
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    links = identity_links(nodes).checkpoint()
-    labels = nodes.select(F.struct(*[F.col(k) for k in KEY]).alias("node")).distinct()
-    labels = labels.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        value_labels = links.join(labels, "node").groupBy("value").agg(F.min("label").alias("label"))
-        offered = links.join(value_labels, "value").groupBy("node").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"),
-        )
-        updated = updated.checkpoint()
-        if updated.where("moved").isEmpty():
-            return updated.select("node", "label")
-        labels = updated.select("node", "label")
-    raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
 
 
 def identity_clusters(nodes: DataFrame) -> DataFrame:
     """One row per identity with its cluster's size and least identity."""
-    labels = connected_labels(nodes)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    joined = labels.join(sizes, "label")
-    return joined.select(
-        *[F.col(f"node.{k}").alias(k) for k in KEY],
-        "cluster_size",
-        *[F.col(f"label.{k}").alias(f"rep_{k}") for k in KEY],
-    )
+    shared_dir(nodes.sparkSession)
+    numbered = nodes.select(*KEY).distinct().withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    values = numbered.select("node", F.explode(shared_values()).alias("value")).where(F.col("value").isNotNull())
+    least = values.groupBy("value").agg(F.min("node").alias("b"))
+    labels = component_labels(values.join(least, "value").select(F.col("node").alias("a"), "b"))
+    labelled = numbered.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    clusters = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"), F.min(F.struct(*KEY)).alias("rep"))
+    return labelled.join(clusters, "label").select(*KEY, "cluster_size", *[F.col(f"rep.{k}").alias(f"rep_{k}") for k in KEY])

@@ -28,14 +28,14 @@ ROSTER = "roster"
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """Hash-distribute lines by ``(file_name, line_no)`` once.
+    """Hash-distribute lines by file once.
 
     Every later step of a query starts from this one exchange (Spark reuses
-    it across branches), so the input is read once however many branches
-    need it, and copies of a line meet in the same partition, so removing
-    them needs no further shuffle.
+    it across branches).  Copies of a line meet in one partition, and so do the
+    lines of a file and its layout, so neither removing copies nor reading cells
+    by layout needs a further shuffle.  A file is one class's export.
     """
-    return lines.select("course_code", "file_name", "line_no", "cells").repartition("file_name", "line_no")
+    return lines.select("course_code", "file_name", "line_no", "cells").repartition("file_name")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -49,8 +49,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def header_cells(lines: DataFrame, kind: str) -> DataFrame:
-    """One row per cell of each file's line 1, with its normalised name and role."""
-    cells = lines.where(F.col("line_no") == 1).select(
+    """One row per cell of each file's line 1, with its normalised name and role.
+
+    Takes the lines as delivered: the filter on the line number reaches the scan,
+    and only copies of header lines are left to remove.
+    """
+    cells = distinct_lines(lines.where(F.col("line_no") == 1)).select(
         F.lit(kind).alias("kind"),
         "course_code",
         "file_name",

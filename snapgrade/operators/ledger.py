@@ -52,14 +52,19 @@ def point_increments(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def enrolled_activities(enrolled: DataFrame, activities: DataFrame) -> DataFrame:
-    """Every enrolled learner of a roster file paired with its activities."""
-    acts = activities.select("roster_file", "activity", "max_points", "position")
+def enrolled_activities(enrolled: DataFrame, activities: DataFrame, policies: DataFrame) -> DataFrame:
+    """Every enrolled learner of a roster file paired with its activities.
+
+    Each pair has the activity's maximum and the file's penalty, so that the
+    ledger, which is far larger, never has to be joined for them.
+    """
+    penalties = policies.select("roster_file", "penalty_pct")
+    acts = activities.select("roster_file", "activity", "max_points", "position").join(penalties, "roster_file")
     cells = enrolled.select("course_code", "roster_file", *KEY, "due_date").join(acts, "roster_file")
     return cells.select("*", history_hash())
 
 
-def build_ledger(enrolled: DataFrame, activities: DataFrame, increments: DataFrame) -> DataFrame:
+def build_ledger(cells: DataFrame, increments: DataFrame) -> DataFrame:
     """Gains of enrolled learners on their roster's activities, with lateness.
 
     One row per roster row, roster activity and good progress file of the
@@ -67,7 +72,6 @@ def build_ledger(enrolled: DataFrame, activities: DataFrame, increments: DataFra
     join are keyed by course, learner and activity, the partitioning the gain
     window already has.
     """
-    cells = enrolled_activities(enrolled, activities)
     inc = increments.select(HISTORY_HASH, *HISTORY_KEY, "file_name", "snapshot_time", "points", "gain")
     joined = cells.join(inc, [HISTORY_HASH, *HISTORY_KEY])
     return joined.select(
@@ -81,20 +85,19 @@ def build_ledger(enrolled: DataFrame, activities: DataFrame, increments: DataFra
         whole_days_late(F.col("snapshot_time"), F.col("due_date")).alias("days_late"),
         "points",
         "gain",
+        "max_points",
+        "penalty_pct",
     )
 
 
-def late_credit(ledger: DataFrame, policies: DataFrame) -> DataFrame:
+def late_credit(ledger: DataFrame) -> DataFrame:
     """Each gain discounted by the roster file's penalty per whole day late.
 
     ``credit_h`` is the exact credit in hundredths of a point.
     """
-    pol = policies.select("roster_file", "penalty_pct")
-    with_pol = ledger.join(pol, "roster_file")
     credit_h = credit_hundredths(F.col("gain"), F.col("days_late"), F.col("penalty_pct"))
-    return with_pol.select(
+    return ledger.select(
         *ledger.columns,
-        "penalty_pct",
         credit_h.alias("credit_h"),
         hundredths_to_points(credit_h).alias("credit"),
     )

@@ -287,11 +287,10 @@ def on_time_completion_rate(
     enrolled: DataFrame, activities: DataFrame, at_due: DataFrame, ledger: DataFrame
 ) -> DataFrame:
     """Per roster activity, learners complete by their own due date and ever."""
-    ever = ledger.groupBy("roster_file", *KEY, "activity").agg(F.max("points").alias("best"))
+    ever = ledger.groupBy("roster_file", *KEY, "activity", "max_points").agg(F.max("points").alias("best"))
     acts = activities.select("course_code", "roster_file", "activity", "max_points")
     per_learner = (
         ever.join(at_due, ["roster_file", *KEY, "activity"], "left")
-        .join(acts.select("roster_file", "activity", "max_points"), ["roster_file", "activity"])
         .groupBy("roster_file", "activity")
         .agg(
             F.count_if(F.col("points_at_due") >= F.col("max_points")).alias("completed_on_time"),
@@ -323,9 +322,8 @@ def completion_pace(enrolled: DataFrame, ledger: DataFrame, activities: DataFram
     the number of roster activities.
     """
     complete = (F.col("points") >= F.col("max_points")).cast("int")
-    acts = activities.select("roster_file", "activity", "max_points")
     w_act = Window.partitionBy("roster_file", *KEY, "activity").orderBy("snapshot_time", "file_name")
-    flagged = ledger.join(acts, ["roster_file", "activity"]).select(
+    flagged = ledger.select(
         "roster_file", *KEY, "snapshot_time", "gain", (complete - F.lag(complete, 1, 0).over(w_act)).alias("delta")
     )
     w_time = (
@@ -334,7 +332,7 @@ def completion_pace(enrolled: DataFrame, ledger: DataFrame, activities: DataFram
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = flagged.select("roster_file", *KEY, "snapshot_time", "gain", F.sum("delta").over(w_time).alias("done"))
-    counts = acts.groupBy("roster_file").agg(F.count(F.lit(1)).alias("n_acts"))
+    counts = activities.groupBy("roster_file").agg(F.count(F.lit(1)).alias("n_acts"))
     per_learner = (
         running.join(counts, "roster_file")
         .groupBy("roster_file", *KEY)

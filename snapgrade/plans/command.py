@@ -17,6 +17,7 @@ from snapgrade.config import new_work_dir
 from snapgrade.operators import grading, ledger as ledger_ops
 from snapgrade.model import DEFAULT_PENALTY_PCT, DEFAULT_THRESHOLD, GRADES_COLUMNS, NO_THRESHOLD
 from snapgrade.plans.gradebook import Gradebook
+from snapgrade.plans.publish import publish
 from snapgrade.sinks import csv_reports
 from snapgrade.sources.tables import Tables, load_tables
 
@@ -70,22 +71,25 @@ def grade_roster_file(
     """Grade ``roster_file`` with the given options and write its CSV reports."""
     threshold = resolve_threshold(full_grade_at, no_threshold)
     narrowed, _ = course_tables(tables, roster_file)
-    gb = Gradebook(narrowed)
+    with Gradebook(narrowed) as gb:
+        return _grade_one(gb, spark, roster_file, int(penalty), threshold, output_dir or new_work_dir(spark, "grade-run"))
+
+
+def _grade_one(gb: Gradebook, spark: SparkSession, roster_file: str, penalty: int, threshold: int, out: str) -> DataFrame:
+    """Write the CSV reports of one roster file below ``out`` and return its grades."""
     verdict = gb.roster_verdicts.where(F.col("file_name") == roster_file).select("reason").first()
     if verdict is None or verdict["reason"] is not None:
         reason = None if verdict is None else verdict["reason"]
         raise GradeOptionsError(f"roster file cannot be graded: {roster_file} ({reason or 'absent'})")
     policies = gb.good_roster_files.select(
         F.col("file_name").alias("roster_file"),
-        F.lit(int(penalty)).alias("penalty_pct"),
+        F.lit(penalty).alias("penalty_pct"),
         F.lit(threshold).alias("threshold"),
     )
-    credits = ledger_ops.late_credit(gb.ledger, policies)
-    grades = grading.grade(gb.enrolled, credits, gb.possible_points, policies).persist()
-    out = output_dir or new_work_dir(spark, "grade-run")
-    activity_credit = ledger_ops.learner_activity_credit(
-        ledger_ops.enrolled_activities(gb.enrolled, gb.roster_activities), credits
-    )
+    cells = ledger_ops.enrolled_activities(gb.enrolled, gb.roster_activities, policies)
+    credits = ledger_ops.late_credit(ledger_ops.build_ledger(cells, gb.increments))
+    grades = publish(grading.grade(gb.enrolled, credits, gb.possible_points, policies), new_work_dir(spark, "grade-rows"))
+    activity_credit = ledger_ops.learner_activity_credit(cells, credits)
     csv_reports.write_lines(
         csv_reports.grade_lines(grades, activity_credit, gb.roster_activities, gb.possible_points),
         f"{out}/grades",

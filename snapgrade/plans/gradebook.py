@@ -2,7 +2,9 @@
 
 ``Gradebook`` wires the operators together once, so that queries share the
 same plans (Spark reuses identical exchanges within one query).  Nothing is
-computed until an action runs.
+computed or kept until an action runs, so each query sees the files that are
+there at that time.  A job that writes several results uses the gradebook as a
+context manager; the tables they share are then kept until it ends.
 """
 
 from __future__ import annotations
@@ -20,11 +22,22 @@ from snapgrade.sources.tables import Tables
 class Gradebook:
     """Derived tables of one set of input tables."""
 
-    def __init__(self, tables: Tables, materialize: bool = True):
+    def __init__(self, tables: Tables):
         self.tables = tables
-        self.materialize = materialize
+        self._keeps = False
         self._kept: list[DataFrame] = []
 
+    def __enter__(self) -> "Gradebook":
+        self._keeps = True
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Drop what was kept; results must have been written by now."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+        self._keeps = False
+
     # ---- lines and headers -------------------------------------------------
     @cached_property
     def progress_spread(self) -> DataFrame:
@@ -43,34 +56,23 @@ class Gradebook:
         return self._materialize(ingest.distinct_lines(self.roster_spread))
 
     def _materialize(self, df: DataFrame) -> DataFrame:
-        """Keep a DataFrame that several branches read, computing it once.
-
-        The lines feed the headers, the file list, the duplicate check and the
-        snapshots, and the ledger and grades feed most reports several times;
-        without this every branch would recompute them from the input.  The
-        first task to need a block computes it while others wait for it;
-        blocks spill to disk and are rebuilt from lineage if an executor is
-        lost.
+        """Within a context, keep a DataFrame that several branches read.
+
+        Blocks spill to disk and are rebuilt from lineage if an executor is lost.
         """
-        if not self.materialize:
+        if not self._keeps:
             return df
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._kept.append(kept)
         return kept
 
-    def release(self) -> None:
-        """Drop the kept copies (call when the results have been written)."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
-
     @cached_property
     def progress_header_cells(self) -> DataFrame:
-        return ingest.header_cells(self.progress_lines, ingest.PROGRESS)
+        return ingest.header_cells(self.tables.progress_lines, ingest.PROGRESS)
 
     @cached_property
     def roster_header_cells(self) -> DataFrame:
-        return ingest.header_cells(self.roster_lines, ingest.ROSTER)
+        return ingest.header_cells(self.tables.roster_lines, ingest.ROSTER)
 
     @cached_property
     def progress_layouts(self) -> DataFrame:
@@ -83,7 +85,7 @@ class Gradebook:
     # ---- progress exports --------------------------------------------------
     @cached_property
     def progress_files(self) -> DataFrame:
-        return ingest.file_list(self.progress_lines)
+        return ingest.file_list(self.tables.progress_lines)
 
     @cached_property
     def snapshot_times(self) -> DataFrame:
@@ -129,7 +131,7 @@ class Gradebook:
     # ---- rosters -----------------------------------------------------------
     @cached_property
     def roster_files(self) -> DataFrame:
-        return ingest.file_list(self.roster_lines)
+        return ingest.file_list(self.tables.roster_lines)
 
     @cached_property
     def roster_data(self) -> DataFrame:
@@ -183,11 +185,12 @@ class Gradebook:
     # ---- ledger and grades -------------------------------------------------
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._materialize(ledger.build_ledger(self.enrolled, self.roster_activities, self.increments))
+        cells = ledger.enrolled_activities(self.enrolled, self.roster_activities, self.policies)
+        return self._materialize(ledger.build_ledger(cells, self.increments))
 
     @cached_property
     def credits(self) -> DataFrame:
-        return ledger.late_credit(self.ledger, self.policies)
+        return ledger.late_credit(self.ledger)
 
     @cached_property
     def grades(self) -> DataFrame:
@@ -195,7 +198,8 @@ class Gradebook:
 
     def grades_with(self, policies: DataFrame) -> DataFrame:
         """Grades under other policies (roster_file, penalty_pct, threshold)."""
-        credits = ledger.late_credit(self.ledger, policies)
+        terms = policies.select("roster_file", "penalty_pct")
+        credits = ledger.late_credit(self.ledger.drop("penalty_pct").join(terms, "roster_file"))
         return grading.grade(self.enrolled, credits, self.possible_points, policies)
 
     @cached_property
@@ -209,7 +213,7 @@ class Gradebook:
 
     @cached_property
     def activity_credit(self) -> DataFrame:
-        cells = ledger.enrolled_activities(self.enrolled, self.roster_activities)
+        cells = ledger.enrolled_activities(self.enrolled, self.roster_activities, self.policies)
         return ledger.learner_activity_credit(cells, self.credits)
 
     @cached_property

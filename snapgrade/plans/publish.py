@@ -7,11 +7,11 @@ Each table is written below one output folder:
 * ``ledger``     gains with deadlines and days late, by ``course_code``
 * ``grades``     final grades, by ``course_code``
 * ``summary``    the by-day cross-tabulation of gains
-* ``quarantine`` bad files and lines with the reason, by ``kind``
+* ``quarantine`` bad files and lines with the reason, one table per ``kind``
 
-Writes replace only the partitions they carry (dynamic overwrite), so a
-rerun after a stop replaces a course's rows instead of adding to them, and
-ingesting progress exports does not drop the roster part of the quarantine.
+A write replaces the whole table, so a rerun leaves no rows of files that have
+turned bad or gone.  Each kind of quarantine is a table of its own: ingesting
+progress exports does not touch the roster part.
 
 Before a partitioned write the rows are rebalanced on the partition column:
 adaptive execution splits a course that holds a large share of the rows over
@@ -22,7 +22,9 @@ what they return no longer depends on the lineage of the computation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, functions as F
 
 from snapgrade.model import GRADES_COLUMNS, KEY, SNAPSHOT_COLUMNS
 from snapgrade.plans.gradebook import Gradebook
@@ -46,8 +48,8 @@ def publish(df: DataFrame, path: str, partition_by: str | None = None) -> DataFr
 
 
 def quarantine(gb: Gradebook, out: str, kinds: tuple[str, ...] = ("progress", "roster")) -> DataFrame:
-    rows = gb.quarantine.where(gb.quarantine["kind"].isin(*kinds)).select(*QUARANTINE_COLUMNS)
-    return publish(rows, f"{out}/quarantine", "kind")
+    parts = [publish(gb.quarantine.where(F.col("kind") == kind).select(*QUARANTINE_COLUMNS), f"{out}/quarantine/{kind}") for kind in kinds]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def snapshots(gb: Gradebook, out: str) -> DataFrame:

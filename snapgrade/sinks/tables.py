@@ -7,12 +7,11 @@ from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` (whole table, or only the partitions written).
+    """Replace the whole table at ``path``, whatever the session's overwrite mode.
 
-    With ``partition_by`` only the partitions present in ``df`` are replaced,
-    so a rerun for some courses leaves the others untouched.
+    Partitions that have no rows any more go too.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -33,7 +33,7 @@ def tables(spark, progress=(), roster=(), uploads=(), policies=(), zones=ZONES)
 
 
 def gradebook(spark, **inputs) -> Gradebook:
-    return Gradebook(tables(spark, **inputs), materialize=False)
+    return Gradebook(tables(spark, **inputs))
 
 
 def ts(text: str) -> datetime:
