@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapgrade.model import GRADES_COLUMNS, KEY, SNAPSHOT_COLUMNS
-from snapgrade.operators import quality, reports, uploads
+from snapgrade.operators import followup, quality, reports, uploads
 from snapgrade.plans import publish
 from snapgrade.plans.gradebook import Gradebook
 from snapgrade.sources.tables import load_tables
@@ -457,6 +457,64 @@ def learner_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_clusters(nodes)
 
 
+# ---- follow-up ---------------------------------------------------------------
+def at_risk_learners(spark: SparkSession, data_dir: str, days_before: int = 2, min_pct: int = 35) -> DataFrame:
+    """Enrolled learners with few points shortly before their due date."""
+    gb = gradebook(spark, data_dir)
+    return followup.at_risk_learners(gb.enrolled, gb.ledger, gb.good_progress_lines, gb.possible_points, days_before, min_pct)
+
+
+def activity_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long learners take to complete each activity."""
+    return followup.activity_difficulty(gradebook(spark, data_dir).snapshots)
+
+
+def snapshot_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each course's longest stretch without an export and the gains that fall in it."""
+    gb = gradebook(spark, data_dir)
+    return followup.snapshot_gap_report(gb.good_progress_files, gb.increments)
+
+
+def policy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many grades each policy update raised and lowered."""
+    gb = gradebook(spark, data_dir)
+    return followup.policy_change_impact(gb.enrolled, gb.ledger, gb.possible_points, gb.tables.grading_policies)
+
+
+def grade_changes_since_posting(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Learners whose grade is new or changed since grades were posted, with the cause."""
+    from snapgrade.plans import incremental
+
+    cutoff = cutoff or incremental.DEFAULT_CUTOFF
+    gb = gradebook(spark, data_dir)
+    posted = Gradebook(incremental.tables_known_at(gb.tables, cutoff)).grades
+    return followup.grade_changes(posted, gb.grades, incremental.files_new_since(gb.tables, gb.good_progress_files, cutoff))
+
+
+def progress_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Periods of unchanged progress per learner and activity; writes the table and returns it."""
+    history = followup.progress_history(gradebook(spark, data_dir).snapshots)
+    return publish.publish(history, f"{output_folder(spark, output_dir)}/history", "course_code")
+
+
+def course_final_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each learner's overall mark per course."""
+    return followup.course_final_grades(gradebook(spark, data_dir).grades)
+
+
+def term_gradebook_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all tables of a term in one run, and account for every delivered line."""
+    out = output_folder(spark, output_dir)
+    with gradebook(spark, data_dir) as gb:
+        publish.snapshots(gb, out)
+        publish.roster(gb, out)
+        publish.grades(gb, out)
+        set_aside = gb.roster_rows.where("due_date IS NULL").select(F.col("roster_file").alias("file_name"), "line_no")
+        account = followup.line_account("progress", gb.tables.progress_lines, gb.progress_verdicts, set_aside.limit(0)).unionByName(
+            followup.line_account("roster", gb.tables.roster_lines, gb.roster_verdicts, set_aside))
+        return publish.publish(account, f"{out}/account")
+
+
 # ---- runs and written reports -------------------------------------------------
 def grade_command_run(spark: SparkSession, data_dir: str, roster_file: str | None = None, **options) -> DataFrame:
     """Grade one roster file with command-style options and write its CSVs."""
