@@ -121,19 +121,7 @@ def snapshot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals(gradebook(spark, data_dir).ledger)
 
 
-# ---- single grading steps ----------------------------------------------------
-# Each returns the output of one step of the grading flow, unwritten, so a
-# step can be inspected or reused on its own.
-def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Progress exports of all courses as one long table, blanks filled, points whole."""
-    return gradebook(spark, data_dir).snapshots.select(*SNAPSHOT_COLUMNS)
-
-
-def roster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrolled learners of every good roster file with their UTC due dates."""
-    return gradebook(spark, data_dir).enrolled.select(*publish.ROSTER_COLUMNS)
-
-
+# ---- header cells and activities ---------------------------------------------
 def dropped_columns(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """Header cells of every file that grading drops for ``role``."""
     return column_roles(spark, data_dir).where(F.col("role") == role)
@@ -157,23 +145,6 @@ def activity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gains of enrolled learners on assigned activities, with deadline and days late."""
-    return gradebook(spark, data_dir).ledger.select(*LEDGER_VIEW)
-
-
-def summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The by-day cross-tabulation of gains with its margins, unwritten."""
-    from snapgrade.operators.summary import SUMMARY_COLUMNS
-
-    return gradebook(spark, data_dir).summary_by_day.select(*SUMMARY_COLUMNS)
-
-
-def grade_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final grades (percent, threshold, final points) of every roster file, unwritten."""
-    return gradebook(spark, data_dir).grades.select(*GRADES_COLUMNS)
-
-
 # ---- grades -----------------------------------------------------------------
 def grade_assignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Final grades of every enrolled learner of every good roster file.
@@ -541,6 +512,14 @@ def write_summary_files(spark: SparkSession, data_dir: str, output_dir: str | No
         return publish.publish(written, output_folder(spark, None))
 
 
+def course_grade_files(spark: SparkSession, data_dir: str, threshold: int = 70, output_dir: str | None = None) -> DataFrame:
+    """Write one grades CSV per course from exports alone; return the points in its activity columns."""
+    from snapgrade.plans import reports as plan
+
+    with gradebook(spark, data_dir) as gb:
+        return plan.write_course_grade_files(gb, plan.default_output(spark, "course-grade-files", output_dir), threshold)
+
+
 def grades_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """All roster files' grades with one credit column per roster activity."""
     from snapgrade.plans.reports import grades_wide as wide

@@ -98,7 +98,7 @@ def test_top_penalized_learners_match_full_sort(spark, data_dir):
 
 
 def test_penalty_what_if_at_policy_rate_is_the_grade(spark, data_dir):
-    grades = jobs.grade_rows(spark, data_dir)
+    grades = jobs.grade_assignments(spark, data_dir)
     what_if = jobs.penalty_what_if(spark, data_dir)
     # At the roster file's own rate the what-if grade is the grade itself.
     joined = grades.join(what_if, ["roster_file", *KEY, "penalty_pct"]).select(
@@ -116,10 +116,10 @@ def test_incremental_merge_equals_full_rebuild(spark, small_dir):
     work = tempfile.mkdtemp(prefix="merge-")
     for cutoff in ["2024-09-15T00:00:00", "2024-11-01T00:00:00"]:
         merged = spark_rows(jobs.upsert_snapshots(spark, small_dir, cutoff, table_dir=f"{work}/snap-{cutoff[:10]}"))
-        full = spark_rows(jobs.snapshot_rows(spark, small_dir))
+        full = spark_rows(jobs.ingest_progress_reports(spark, small_dir))
         assert merged == full, diff(merged, full)
         regraded = spark_rows(jobs.regrade_after_uploads(spark, small_dir, cutoff, table_dir=f"{work}/grades-{cutoff[:10]}"))
-        graded = spark_rows(jobs.grade_rows(spark, small_dir))
+        graded = spark_rows(jobs.grade_assignments(spark, small_dir))
         assert regraded == graded, diff(regraded, graded)
 
 
@@ -141,7 +141,7 @@ def test_stream_grades_restart_equals_batch(spark, small_dir):
     # A planned stop after the first batch, then a restart from the checkpoint.
     jobs.stream_grades(spark, small_dir, source_dir=source, work_dir=work, max_files=1, stop_after=1)
     got = spark_rows(jobs.stream_grades(spark, small_dir, source_dir=source, work_dir=work, max_files=1))
-    want = spark_rows(jobs.grade_rows(spark, small_dir))
+    want = spark_rows(jobs.grade_assignments(spark, small_dir))
     assert same_rows(got, want), diff(got, want)
 
 
