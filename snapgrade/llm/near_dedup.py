@@ -131,38 +131,52 @@ def _similar(common: np.ndarray, total: np.ndarray) -> np.ndarray:
     return 100 * common >= MIN_PERCENT * (total - common)
 
 
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by bucket, i and j, as one table for each of these; only one is held at a time."""
+    held, key = [], None
+    for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy() for c in ("bucket", "i", "j")], axis=1)
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(keys)]):
+            if held and tuple(keys[start]) != key:
+                yield pa.Table.from_batches(held)
+                held = []
+            key = tuple(keys[start])
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between components, from rows that each hold two blocks of a band's classes with their full sets.
+    """Links between components, from rows that hold two blocks of a band's classes with their full sets.
 
     Each class is compared with all classes of other components at once, and
     one link joins two components for good, so links are fewer than classes.
     """
-    for batch in batches:
-        for i in range(batch.num_rows):
-            members = batch.column("members").slice(i, 1).flatten()
-            node, label, side = (members.field(c).to_pylist() for c in ("node", "label", "side"))
-            lists = members.field("shingles")
-            sizes = np.diff(lists.offsets.to_numpy())
-            values, shingle = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-            ends = np.cumsum(sizes)
-            root = np.unique(np.array([x.hex() for x in label]), return_inverse=True)[1]
-            largest = np.bincount(root).argmax()
-            marks, found = np.zeros(len(values), np.int64), []
-            side = np.array(side)
-            for k in np.flatnonzero((side != 1) & ((side != 2) | (root != largest))):
-                other = (side != 0) & (root != root[k])
-                if not other.any():
-                    continue
-                own = shingle[ends[k] - sizes[k]:ends[k]]
-                marks[own] = 1
-                common = np.add.reduceat(marks[shingle], ends - sizes)
-                marks[own] = 0
-                for m in np.flatnonzero(other & _similar(common, sizes + sizes[k])):
-                    if root[m] != root[k]:
-                        root[root == root[m]] = root[k]
-                        found.append((node[k], node[m]))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], ["a", "b"])
+    for members in _by_block(batch for batch in batches if batch.num_rows):
+        node, label, side = (members[c].to_pylist() for c in ("node", "label", "side"))
+        lists = members["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        values, shingle = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        ends = np.cumsum(sizes)
+        root = np.unique(np.array([x.hex() for x in label]), return_inverse=True)[1]
+        largest = np.bincount(root).argmax()
+        marks, found = np.zeros(len(values), np.int64), []
+        side = np.array(side)
+        for k in np.flatnonzero((side != 1) & ((side != 2) | (root != largest))):
+            other = (side != 0) & (root != root[k])
+            if not other.any():
+                continue
+            own = shingle[ends[k] - sizes[k]:ends[k]]
+            marks[own] = 1
+            common = np.add.reduceat(marks[shingle], ends - sizes)
+            marks[own] = 0
+            for m in np.flatnonzero(other & _similar(common, sizes + sizes[k])):
+                if root[m] != root[k]:
+                    root[root == root[m]] = root[k]
+                    found.append((node[k], node[m]))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], ["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -200,9 +214,10 @@ def _bridges(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFram
     blocked = work.join(blocks_of, "bucket").withColumn("own", F.pmod(F.xxhash64("node"), "n").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
-    paired = blocked.groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
-        F.collect_list(F.struct("node", "label", "shingles", side.alias("side"))).alias("members"))
-    return paired.select("members").mapInArrow(_block_links, "a binary, b binary")
+    place = ["bucket", "i", "j"]
+    paired = blocked.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                            "node", "label", side.alias("side"), "shingles")
+    return paired.repartition(*place).sortWithinPartitions(*place).mapInArrow(_block_links, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
