@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapgrade.model import GRADES_COLUMNS, KEY, SNAPSHOT_COLUMNS
 from snapgrade.operators import followup, quality, reports, uploads
+from snapgrade.operators.grading import grade
+from snapgrade.operators.ledger import enrolled_activities
 from snapgrade.plans import publish
 from snapgrade.plans.gradebook import Gradebook
 from snapgrade.sources.tables import load_tables
@@ -462,6 +464,19 @@ def grade_changes_since_posting(spark: SparkSession, data_dir: str, cutoff=None)
     return followup.grade_changes(posted, gb.grades, incremental.files_new_since(gb.tables, gb.good_progress_files, cutoff))
 
 
+def grade_by_student_id(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Grades with progress matched by student id, beside those by exact identity; writes the table and returns it."""
+    with gradebook(spark, data_dir) as gb:
+        cells = enrolled_activities(gb.enrolled, gb.roster_activities, gb.policies)
+        credits = followup.credit_by_student_id(gb.enrolled, cells, gb.snapshots)
+        regraded = grade(gb.enrolled, credits, gb.possible_points, gb.policies)
+        found = followup.identities_by_student_id(gb.enrolled, gb.good_progress_lines)
+        exact = gb.grades.select("roster_file", *KEY, F.col("final").alias("final_exact"))
+        rows = regraded.join(exact, ["roster_file", *KEY]).join(found, ["roster_file", *KEY], "left").select(
+            "course_code", "roster_file", *KEY, F.coalesce("identities", F.lit(0)).alias("identities"), "credit_points", "final", "final_exact")
+        return publish.publish(rows, f"{output_folder(spark, output_dir)}/by_student_id")
+
+
 def progress_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Periods of unchanged progress per learner and activity; writes the table and returns it."""
     history = followup.progress_history(gradebook(spark, data_dir).snapshots)

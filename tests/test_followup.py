@@ -148,3 +148,39 @@ def test_course_grade_files_hold_the_last_points(spark, data_dir, histories):
     assert all(sorted(own) == list(range(1, len(own) + 1)) for own in places.values())
     grades = jobs.grade_without_deadlines(spark, data_dir).collect()
     assert {(r.course_code, *[r[k] for k in KEY]): r.credit_points for r in grades if r.possible_points} == totals
+
+
+def test_progress_under_another_identity_counts(spark, data_dir, histories):
+    gb = Gradebook(load_tables(spark, data_dir))
+    policies = {r.roster_file: r for r in gb.policies.collect()}
+    activities, enrolled = defaultdict(list), gb.enrolled.collect()
+    for r in gb.roster_activities.collect():
+        activities[r.roster_file].append((r.activity, r.max_points))
+    by_id, listed = defaultdict(list), defaultdict(set)
+    for key, rows in histories.items():
+        by_id[key[0], key[5], key[6]] += [(*row, key[1:6]) for row in rows]
+    for r in gb.good_progress_lines.select("course_code", *KEY).distinct().collect():
+        listed[r.course_code, r.student_id].add(tuple(r)[1:])
+    ids = defaultdict(int)
+    for r in enrolled:
+        ids[r.roster_file, r.student_id] += 1
+    expected = {}
+    for r in enrolled:
+        key, credit = tuple(r[k] for k in KEY), 0
+        unique = r.student_id != "" and ids[r.roster_file, r.student_id] == 1
+        for activity, _ in activities[r.roster_file]:
+            points = {}
+            for time, name, _, value, own in by_id[r.course_code, r.student_id, activity]:
+                if unique or own == key:
+                    points[time, name] = max(value, points.get((time, name), value))
+            before = 0
+            for (time, _), value in sorted(points.items()):
+                late = max((time - r.due_date) // timedelta(days=1), 0)
+                credit += (value - before) * (100 - late * policies[r.roster_file].penalty_pct)
+                before = value
+        own = listed[r.course_code, r.student_id]
+        expected[(r.roster_file, *key)] = (len(own) if unique else len(own & {key}), credit / 100)
+    found = jobs.grade_by_student_id(spark, data_dir).collect()
+    assert {tuple(r)[1:7]: (r.identities, r.credit_points) for r in found} == expected
+    exact = {(g.roster_file, *[g[k] for k in KEY]): g.final for g in jobs.grade_assignments(spark, data_dir).collect()}
+    assert {tuple(r)[1:7]: r.final_exact for r in found} == exact
