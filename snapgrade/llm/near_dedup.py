@@ -225,7 +225,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     component_id is the least doc_id that can be reached over links of similar
     documents, and kept tells whether that is the row's own. text_key is a hash
-    of the text, which with doc_id leads back to the row.
+    of the text, which with doc_id leads back to the row. group_key tells groups
+    apart also where they share an id; it is null for texts without words.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-dedup")
@@ -260,15 +261,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = named.withColumn("label", F.coalesce("label", "set_key")).select("doc_id", "text_key", "n_shingles", "label")
     least = named.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("least"))
     return named.join(least, "label", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")).withColumn(
+        "doc_id", "text_key", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), F.col("label").alias("group_key")).withColumn(
         "kept", F.expr("doc_id <=> component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, with the columns it came with."""
-    found = near_duplicates(docs).where("kept")
-    single = found.groupBy("doc_id", "text_key", "component_id").agg(F.count("*").alias("copies"))
-    keep = single.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("copies").alias("_copies"))
+    found = near_duplicates(docs).where("kept").groupBy("group_key", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    wordless = F.when(F.col("group_key").isNull(), F.struct("doc_id", "text_key"))
+    single = found.groupBy("group_key", wordless.alias("wordless")).agg(F.min(F.struct("doc_id", "text_key", "copies")).alias("row"))
+    keep = single.select(F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key"), F.col("row.copies").alias("_copies"))
     own = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")))
     return own.where("_copies = 1").select(docs.columns).unionByName(
-        own.where("_copies > 1").dropDuplicates(["doc_id"]).select(docs.columns))
+        own.where("_copies > 1").dropDuplicates(["_id", "_key"]).select(docs.columns))

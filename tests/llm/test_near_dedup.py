@@ -64,5 +64,14 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert kept.columns == ["doc_id", "text", "lang", "component_id", "n_chars"]
 
 
+def test_unrelated_texts_under_one_id_all_stay(spark):
+    a, b, c = (" ".join(words(100, seed)) for seed in (1, 2, 3))
+    rows = [(None, a), (None, a), (None, b), (None, b), (None, b + " more"), (4, b), (5, c), (5, c), (5, c + " more"), (5, a), (5, "alone"), (5, "alone")]
+    kept = keep_one_of_each(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.text.removesuffix(" more")) for r in kept) == sorted([(5, a), (4, b), (5, c), (5, "alone")])
+    kept = keep_one_of_each(documents(spark, [(None, a), (None, a), (None, b), (None, b)])).collect()
+    assert sorted(r.text for r in kept) == sorted([a, b])
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
