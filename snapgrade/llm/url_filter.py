@@ -5,9 +5,11 @@ path. The longest rule that fits an address decides. Addresses that rules decide
 are the labels from which the others are judged.
 
 The paths of each host form a tree, one level per segment. Going down it, a
-segment becomes a wildcard if it is rare among its siblings, as ids are, or if
-its share of blocked addresses does not differ from its siblings' by more than
-chance; so only branches that stand out keep a template of their own. A
+segment becomes a wildcard unless its share of blocked addresses differs from its
+siblings' by more than chance, so only branches that stand out keep a template of
+their own. A likelihood ratio tells, which also holds for few labels. A segment
+that is rare among its siblings, as ids are, must stand out further the more
+siblings there are, as some of many always differ by chance. A
 template's purity is its share of blocked addresses, drawn towards that of the
 template above it by a few virtual addresses: where labels are few, the host or
 the whole table speaks. Addresses of templates with a purity over one half are
@@ -33,7 +35,7 @@ from snapgrade.config import shared_dir
 
 #: Segments of the path that take part; deeper ones belong to the last level.
 LEVELS = 3
-#: A segment with under this share of its siblings' addresses is a wildcard.
+#: A segment with under this share of its siblings' addresses is one of many and must stand out among all of them.
 MIN_SHARE = 0.05
 #: Standard errors by which a branch must differ from its siblings.
 MIN_DIFFERENCE = 3.0
@@ -63,21 +65,29 @@ def _smoothed(above: Column) -> Column:
     return (F.col("blocked") + PRIOR_WEIGHT * above) / (F.col("labelled") + PRIOR_WEIGHT)
 
 
+def _surprise(blocked: Column, labelled: Column) -> Column:
+    """Log-likelihood of so many blocked addresses under their own share."""
+    term = lambda n: F.when(n > 0, n * F.log(n / labelled)).otherwise(0.0)
+    return term(blocked) + term(labelled - blocked)
+
+
 def _descend(paths: DataFrame, level: int) -> DataFrame:
     """Extend every template by one segment and give it the purity found there."""
     sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
     place = ["host", "template"]
     segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
     branches = paths.withColumn("segment", segment).groupBy(*place, "purity", "segment").agg(*sums)
-    siblings = branches.groupBy(*place).agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "blocked")])
-    others = F.col("all_labelled") - F.col("labelled")
-    share, overall = F.col("blocked") / F.col("labelled"), F.col("all_blocked") / F.col("all_labelled")
-    error = F.sqrt(overall * (1 - overall) * (1 / F.col("labelled") + 1 / others))
-    differs = F.when((F.col("labelled") > 0) & (others > 0),
-                     F.abs(share - (F.col("all_blocked") - F.col("blocked")) / others) > MIN_DIFFERENCE * error).otherwise(False)
-    frequent = F.col("pages") >= MIN_SHARE * F.col("all_pages")
+    siblings = branches.groupBy(*place).agg(
+        *[F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "blocked")],
+        F.count(F.when(F.col("labelled") > 0, 1)).alias("labelled_segments"))
+    labelled, blocked = F.col("labelled"), F.col("blocked")
+    others, others_blocked = F.col("all_labelled") - labelled, F.col("all_blocked") - blocked
+    ratio = 2 * (_surprise(blocked, labelled) + _surprise(others_blocked, others) - _surprise(F.col("all_blocked"), F.col("all_labelled")))
+    rare = F.col("pages") < MIN_SHARE * F.col("all_pages")
+    needed = MIN_DIFFERENCE ** 2 + F.when(rare, 2 * F.log("labelled_segments")).otherwise(0.0)
+    differs = F.when((labelled > 0) & (others > 0), ratio > needed).otherwise(False)
     named = branches.join(siblings, place).withColumn(
-        "next", F.concat_ws("/", "template", F.when(frequent & differs, F.col("segment")).otherwise(WILDCARD)))
+        "next", F.concat_ws("/", "template", F.when(differs, F.col("segment")).otherwise(WILDCARD)))
     purity = named.groupBy("host", "next", "purity").agg(*sums).select("host", "next", _smoothed(F.col("purity")).alias("next_purity"))
     moves = named.select(*place, "segment", "next").join(purity, ["host", "next"])
     return paths.withColumn("segment", segment).join(moves, [*place, "segment"]).select(

@@ -41,6 +41,13 @@ def test_templates_speak_where_rules_do_not(spark):
     assert {found[u].verdict for u in bad} == {"block"} and {found[u].verdict for u in good} == {"allow"}
 
 
+def test_a_small_branch_with_clear_labels_does_not_speak_for_others(spark):
+    pages = {"en": 900, "fr": 60, "de": 40}
+    found = judged(spark, [f"http://a.com/{branch}/{i}" for branch, n in pages.items() for i in range(n)])
+    assert {(r.path.split("/")[1], r.verdict) for r in found.values()} == {("en", "allow"), ("fr", "allow"), ("de", "block")}
+    assert len({r.template for r in found.values()}) == 3
+
+
 def test_no_labels_and_no_pages(spark):
     found = judged(spark, ["http://a.net/1", "http://a.net/2"])
     assert {r.verdict for r in found.values()} == {"allow"}
