@@ -23,3 +23,26 @@ def test_changed_adjacent_and_repeated_notices(spark):
     assert sorted((r.doc_id, r.license, r.first_word) for r in found) == [
         (1, "MIT", 0), (1, "all-rights-reserved", 5), (2, "Apache-2.0", 0), (3, "MIT", 0), (3, "MIT", 45)]
     assert find_licenses(documents(spark, [])).count() == 0
+
+
+def test_everyday_wordings(spark):
+    header = """# This program is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU General Public License as published by
+        # the Free Software Foundation, either version 3 of the License, or
+        # (at your option) any later version."""
+    texts = [
+        ("MIT", "Licensed under the MIT License."), ("MIT", "released under the MIT License"), ("MIT", "(available under the \u201cMIT License\u201d)"),
+        ("Apache-2.0", "Licensed under the Apache License 2.0"), ("GPL-3.0", header), ("GPL-2.0", header.replace("version 3", "version 2")),
+        ("MIT", "// SPDX-License-Identifier: MIT")]
+    found = find_licenses(documents(spark, [(k, text) for k, (_, text) in enumerate(texts)])).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (name, _) in enumerate(texts)]
+
+
+def test_every_notice_of_a_list_is_found(spark):
+    notice = "Released under the MIT License."
+    edited = "Licensed under the old Apache License, Version 2.0. Licensed under the Apache License, Version 2.0."
+    rows = [(1, " ".join(" ".join([notice, *words(5, k)]) for k in range(100))), (2, " ".join([notice] * 30)), (3, edited),
+            (4, "All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted")]
+    found = find_licenses(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.first_word) for r in found) == [
+        *[(1, 10 * k) for k in range(100)], *[(2, 5 * k) for k in range(30)], (3, 0), (3, 8), (4, 0), (4, 3)]
