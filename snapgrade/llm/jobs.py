@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from snapgrade.config import new_work_dir
 from snapgrade.llm import (
+    alignment,
     decontamination,
     licenses,
     near_dedup,
     packing,
     quality,
+    resampling,
     secrets,
     substring_dedup,
     token_count,
+    toxicity,
     url_filter,
     warc,
 )
+from snapgrade.sinks.tables import write_table
 from snapgrade.sources.tables import read_table
 
 #: Listed verdicts on addresses by host and path.
@@ -95,3 +99,37 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Every document with its words and its tokens under a unigram vocabulary."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return token_count.count_tokens(read_table(spark, data_dir, "documents"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's groups and links between the tokens of two tokenizers, and how usual its links are."""
+    folder, written = tokenizer_dir or os.environ["TOKENIZER_DIR"], new_work_dir(spark, "alignment")
+    aligned = alignment.align_documents(
+        read_table(spark, data_dir, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    aligned = aligned.select(
+        F.monotonically_increasing_id().alias("row"), "*",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")).drop("groups")
+    write_table(aligned, written)
+    aligned = spark.read.schema(aligned.schema).parquet(written)
+    known = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return aligned.join(alignment.link_strengths(aligned, "row"), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", known("n_best"), known("count_sum"), "groups_sha256",
+        "n_overlaps", "n_group_links")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic and its toxic sentences, learnt from four fifths of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's texts, and the ranks of those drawn by it."""
+    drawn = resampling.resample(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+        new_work_dir(spark, "resampling"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
