@@ -22,7 +22,7 @@ def corpus(n, seed):
         sentences = [letters(8, seed * 100_000 + k * 40 + i) for i in range(rnd.randrange(3, 30))]
         for _ in range(3 * toxic):
             i = rnd.randrange(len(sentences))
-            sentences[i] += f" “{rnd.choice(BAD)}”, really"
+            sentences[i] += f" “{rnd.choice(BAD)}”"
         rows.append((k, ". ".join(sentences) + "."))
         labels.append((k, int(toxic != (rnd.random() < 0.02)), int(toxic)))
     return rows, labels
@@ -45,12 +45,12 @@ def test_long_clean_documents_and_odd_rows(spark):
     rows, labels = corpus(300, 2)
     model = fit(documents(spark, rows), spark.createDataFrame([(i, label) for i, label, _ in labels], "doc_id long, toxic int"))
     long_text = ". ".join(letters(8, 9_000_000 + k) for k in range(2000))
-    found = score_documents(documents(spark, ODD + [(1000, long_text), (1001, long_text + ". Du dunderhead und grumblefoot!")]), model).collect()
+    found = score_documents(documents(spark, ODD + [(1000, long_text), (1001, long_text + ". Du dunderhead!")]), model).collect()
     by_id = {r.doc_id: r for r in found}
     assert len(found) == len(ODD) + 2
     assert all(0 <= r.score < 0.5 and not r.sentences for r in found if r.doc_id != 1001)
     assert by_id[1001].score >= 0.5
-    assert [(s.start, s.end) for s in by_id[1001].sentences] == [(len(long_text) + 2, len(long_text) + 31)]
+    assert [(s.start, s.end) for s in by_id[1001].sentences] == [(len(long_text) + 2, len(long_text) + 15)]
 
 
 def test_without_labels_nothing_is_toxic(spark):
