@@ -544,14 +544,14 @@ def grades_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- incremental tables --------------------------------------------------------
 def upsert_snapshots(spark: SparkSession, data_dir: str, cutoff=None, table_dir: str | None = None) -> DataFrame:
-    """Snapshot table built as of a cutoff and merged with later uploads."""
+    """Merge files uploaded after a cutoff into the snapshot table, which is built first if there is none."""
     from snapgrade.plans import incremental
 
     return incremental.upsert_snapshots(spark, data_dir, cutoff or incremental.DEFAULT_CUTOFF, table_dir)
 
 
 def regrade_after_uploads(spark: SparkSession, data_dir: str, cutoff=None, table_dir: str | None = None) -> DataFrame:
-    """Grades as of a cutoff with roster files touched later regraded and merged."""
+    """Regrade roster files touched after a cutoff and merge them into the grades table, which is built first if there is none."""
     from snapgrade.plans import incremental
 
     return incremental.regrade_after_uploads(spark, data_dir, cutoff or incremental.DEFAULT_CUTOFF, table_dir)

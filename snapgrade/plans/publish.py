@@ -10,7 +10,8 @@ Each table is written below one output folder:
 * ``quarantine`` bad files and lines with the reason, one table per ``kind``
 
 A write replaces the whole table, so a rerun leaves no rows of files that have
-turned bad or gone.  Each kind of quarantine is a table of its own: ingesting
+turned bad or gone.  Readers see the old table until the new one is complete, also
+if the run fails (see ``snapgrade.sinks.published``).  Each kind of quarantine is a table of its own: ingesting
 progress exports does not touch the roster part.
 
 Before a partitioned write the rows are rebalanced on the partition column:
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from snapgrade.model import GRADES_COLUMNS, KEY, SNAPSHOT_COLUMNS
 from snapgrade.plans.gradebook import Gradebook
-from snapgrade.sinks.tables import write_table
+from snapgrade.sinks.published import PublishedTable
 
 QUARANTINE_COLUMNS = ["kind", "course_code", "file_name", "line_no", "reason"]
 ROSTER_COLUMNS = ["course_code", "roster_file", *KEY, "due_date"]
@@ -38,13 +39,9 @@ LEDGER_COLUMNS = [
 
 
 def publish(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table with ``df``'s columns."""
-    if partition_by:
-        df = df.hint("rebalance", partition_by)
-        write_table(df, path, [partition_by])
-    else:
-        write_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    """Publish ``df`` to ``path`` and return the published table."""
+    rows = df.hint("rebalance", partition_by) if partition_by else df
+    return PublishedTable(df.sparkSession, path).replace(rows, partition_by)
 
 
 def quarantine(gb: Gradebook, out: str, kinds: tuple[str, ...] = ("progress", "roster")) -> DataFrame:

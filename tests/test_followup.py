@@ -11,6 +11,7 @@ import pytest
 from snapgrade import jobs
 from snapgrade.model import KEY
 from snapgrade.plans.gradebook import Gradebook
+from snapgrade.sinks.published import read_published
 from snapgrade.sources.tables import load_tables
 
 
@@ -130,7 +131,7 @@ def test_grade_changes(spark, data_dir):
 def test_every_delivered_line_is_accounted_for(spark, data_dir, tmp_path):
     account = jobs.term_gradebook_run(spark, data_dir, str(tmp_path)).collect()
     assert all(r.delivered == r.repeated + r.bad_file_lines + r.header_lines + r.bad_lines + r.used_lines for r in account)
-    graded = {r.course_code: r["count"] for r in spark.read.parquet(f"{tmp_path}/roster").groupBy("course_code").count().collect()}
+    graded = {r.course_code: r["count"] for r in read_published(spark, f"{tmp_path}/roster").groupBy("course_code").count().collect()}
     assert {r.course_code: r.used_lines for r in account if r.kind == "roster" and r.used_lines} == graded
     finals = jobs.course_final_grades(spark, data_dir).collect()
     assert sum(r.assignments for r in finals) == sum(graded.values())
