@@ -586,6 +586,13 @@ def stream_late_gains(spark: SparkSession, data_dir: str, **options) -> DataFram
     return streams.stream_late_gains(spark, data_dir, **options)
 
 
+def stream_gain_corrections(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Gains corrected by exports that were uploaded late, kept current from streamed lines."""
+    from snapgrade.streaming import jobs as streams
+
+    return streams.stream_gain_corrections(spark, data_dir, **options)
+
+
 def stream_upload_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Daily upload counts kept current from the streamed upload log."""
     from snapgrade.streaming import jobs as streams
