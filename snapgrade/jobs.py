@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapgrade.model import GRADES_COLUMNS, KEY, SNAPSHOT_COLUMNS
-from snapgrade.operators import followup, quality, reports, uploads
+from snapgrade.operators import followup, quality, reports, term, uploads
 from snapgrade.operators.grading import grade
 from snapgrade.operators.ledger import enrolled_activities
 from snapgrade.plans import publish
@@ -501,6 +501,35 @@ def term_gradebook_run(spark: SparkSession, data_dir: str, output_dir: str | Non
         return publish.publish(account, f"{out}/account")
 
 
+def grade_by_policy_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grades with the late penalty that was in force when the work was done, beside today's."""
+    gb = gradebook(spark, data_dir)
+    return term.grade_by_policy_in_force(gb.enrolled, gb.ledger, gb.tables.grading_policies, gb.possible_points, gb.policies)
+
+
+def standings_over_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each learner's standing at every deadline of the course."""
+    gb = gradebook(spark, data_dir)
+    return term.standings_over_term(gb.enrolled, gb.base_due, gb.roster_activities, gb.increments)
+
+
+def work_sessions(spark: SparkSession, data_dir: str, gap_days: int = 14) -> DataFrame:
+    """Each learner's stretches of steady work and the break after each."""
+    gb = gradebook(spark, data_dir)
+    return term.work_sessions(gb.increments, gb.good_progress_files, gap_days)
+
+
+def points_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points gained and learners active by course, roster file, activity and week, with every subtotal."""
+    return term.points_subtotals(gradebook(spark, data_dir).ledger)
+
+
+def learners_by_period_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a sketch of the active learners per course and day; return the counts of weeks and the term from them."""
+    sketches = term.learner_sketches(gradebook(spark, data_dir).increments)
+    return term.learners_by_period(publish.publish(sketches, f"{output_folder(spark, output_dir)}/learner_sketches"))
+
+
 # ---- runs and written reports -------------------------------------------------
 def grade_command_run(spark: SparkSession, data_dir: str, roster_file: str | None = None, **options) -> DataFrame:
     """Grade one roster file with command-style options and write its CSVs."""
