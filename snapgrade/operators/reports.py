@@ -386,25 +386,13 @@ def full_credit_sweep(grades: DataFrame, thresholds=(50, 60, 70, 80, 90, 100)) -
 
 
 def grade_rank(grades: DataFrame) -> DataFrame:
-    """Rank by total within each roster file; equal work shares a rank.
-
-    Ranks come from counting learners per distinct credit value and a running
-    sum over the distinct values, so the window sorts values, not learners.
-    """
+    """Rank by total within each roster file, which is one class; equal work shares a rank."""
     scored = grades.where(F.col("total").isNotNull())
-    values = scored.groupBy("roster_file", "credit_h").agg(F.count(F.lit(1)).alias("same"))
-    w = Window.partitionBy("roster_file").orderBy(F.col("credit_h").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranked = values.select(
-        "roster_file",
-        "credit_h",
-        (F.coalesce(F.sum("same").over(w), F.lit(0)) + 1).cast("int").alias("rank"),
-    )
-    sizes = values.groupBy("roster_file").agg(F.sum("same").cast("long").alias("n"))
-    joined = scored.join(ranked, ["roster_file", "credit_h"]).join(sizes, "roster_file")
+    file = Window.partitionBy("roster_file")
+    ranked = scored.select(
+        "roster_file", *KEY, "total", F.rank().over(file.orderBy(F.desc("credit_h"))).alias("rank"), F.count("*").over(file).alias("n"))
     pct = F.when(F.col("n") == 1, F.lit(1.0)).otherwise((F.col("n") - F.col("rank")) / (F.col("n") - 1))
-    return joined.select("roster_file", *KEY, "total", "rank", "n", pct.alias("percentile"))
+    return ranked.withColumn("percentile", pct)
 
 
 def grade_quantiles(grades: DataFrame, accuracy: int = 10_000) -> DataFrame:
