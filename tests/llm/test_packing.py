@@ -73,3 +73,13 @@ def test_every_token_has_a_place(spark):
 
 def test_no_documents(spark):
     assert pack_documents(documents(spark, []), PATH).count() == 0
+
+
+def test_ids_stay_right_when_rare_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr("snapgrade.llm.tokens.REMEMBERED", 60)
+    tokenizer, plain = WordTokenizer(PATH), Tokenizer.from_file(PATH)
+    for k in range(12):
+        texts = [" ".join(words(40, 100 * k + i, 150)) + " The end, isn't it?! " + "é" * 50 * k for i in range(4)]
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in tokenizer.encode(texts)] == expected
+        assert len(tokenizer.numbers) < 60 + 200
