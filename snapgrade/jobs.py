@@ -8,16 +8,20 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapgrade.model import GRADES_COLUMNS, KEY, SNAPSHOT_COLUMNS
-from snapgrade.operators import followup, quality, reports, term, uploads
+from snapgrade.operators import followup, lockstep, names, quality, reports, research, term, uploads
 from snapgrade.operators.grading import grade
 from snapgrade.operators.ledger import enrolled_activities
 from snapgrade.plans import publish
 from snapgrade.plans.gradebook import Gradebook
 from snapgrade.sources.tables import load_tables
 
+#: Codes learners in research extracts that are given no secret.
+PROCESS_SECRET = secrets.token_hex(32)
 
 # Columns of the ledger as jobs return it.
 LEDGER_VIEW = ["roster_file", *KEY, "activity", "file_name", "snapshot_time", "due_date", "days_late", "points", "gain"]
@@ -425,9 +429,7 @@ def learner_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identities linked by a shared student id or email, grouped transitively."""
     from snapgrade.operators.identity import identity_clusters
 
-    gb = gradebook(spark, data_dir)
-    nodes = gb.good_progress_lines.select(*KEY).unionByName(gb.enrolled.select(*KEY)).distinct()
-    return identity_clusters(nodes)
+    return identity_clusters(gradebook(spark, data_dir).identities)
 
 
 # ---- follow-up ---------------------------------------------------------------
@@ -530,6 +532,42 @@ def learners_by_period_approx(spark: SparkSession, data_dir: str, output_dir: st
     return term.learners_by_period(publish.publish(sketches, f"{output_folder(spark, output_dir)}/learner_sketches"))
 
 
+def extension_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners whose extension raised their grade, and by how much."""
+    gb = gradebook(spark, data_dir)
+    extensions = reports.extensions_report(gb.enrolled, gb.base_due)
+    return followup.extension_effect(extensions, gb.ledger, gb.possible_points, gb.policies)
+
+
+def upload_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course and week, whether a progress export was uploaded, with the next deadline."""
+    gb = gradebook(spark, data_dir)
+    return uploads.upload_coverage(gb.tables.uploads, gb.enrolled, gb.base_due)
+
+
+def lost_progress_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolled learners without progress beside unenrolled ones with nearly the same name."""
+    return names.lost_progress_suggestions(
+        learners_without_snapshots(spark, data_dir), unenrolled_learners(spark, data_dir), gradebook(spark, data_dir).good_roster_files)
+
+
+def lockstep_learners(spark: SparkSession, data_dir: str, min_similarity: float = 0.7, min_gains: int = 10) -> DataFrame:
+    """Pairs of learners of a course who gained the same points in the same activities at the same times."""
+    return lockstep.lockstep_learners(gradebook(spark, data_dir).increments, min_similarity, min_gains)
+
+
+def research_extract(spark: SparkSession, data_dir: str, secret: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Progress histories with codes in place of identities; writes the table and returns it.
+
+    Keep ``secret`` to give later extracts the same codes. Without one, a random
+    secret is used that lasts as long as this process.
+    """
+    gb = gradebook(spark, data_dir)
+    history = followup.progress_history(gb.snapshots)
+    extract = research.research_extract(history, gb.identities, PROCESS_SECRET if secret is None else secret)
+    return publish.publish(extract, f"{output_folder(spark, output_dir)}/research")
+
+
 # ---- runs and written reports -------------------------------------------------
 def grade_command_run(spark: SparkSession, data_dir: str, roster_file: str | None = None, **options) -> DataFrame:
     """Grade one roster file with command-style options and write its CSVs."""

@@ -125,3 +125,23 @@ def staff_upload_activity(uploads: DataFrame) -> DataFrame:
 def first_uploads(uploads: DataFrame) -> DataFrame:
     """First upload time per file name (any kind)."""
     return uploads.groupBy("file_name").agg(F.min("uploaded_at").alias("first_uploaded_at"))
+
+
+def upload_coverage(uploads: DataFrame, enrolled: DataFrame, base_due: DataFrame) -> DataFrame:
+    """Per course and week of the upload log, the progress exports uploaded and the next usual due date.
+
+    Weeks start on Monday, UTC, and are the same for all courses; those without
+    uploads are rows too. An empty log has no weeks.
+    """
+    monday = lambda time: F.date_trunc("week", time).cast("date")
+    span = uploads.agg(monday(F.min("uploaded_at")).alias("first"), monday(F.max("uploaded_at")).alias("last"))
+    weeks = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    deadlines = enrolled.select("course_code", "roster_file").distinct().join(base_due, "roster_file")
+    due = deadlines.groupBy("course_code").agg(F.collect_set("base_due").alias("dues"))
+    courses = uploads.select("course_code").distinct().join(due, "course_code", "full")
+    found = uploads.where("kind = 'progress'").groupBy("course_code", monday(F.col("uploaded_at")).alias("week_start")).agg(
+        F.count_distinct("file_name").alias("exports"))
+    rows = courses.join(F.broadcast(weeks)).join(found, ["course_code", "week_start"], "left")
+    exports = F.coalesce("exports", F.lit(0))
+    coming = F.filter("dues", lambda at: at >= F.col("week_start").cast("timestamp"))
+    return rows.select("course_code", "week_start", exports.alias("exports"), (exports > 0).alias("covered"), F.array_min(coming).alias("next_due"))

@@ -220,6 +220,11 @@ class Gradebook:
     def summary_by_day(self) -> DataFrame:
         return summary.summary_by_day(self.ledger, keep=self._materialize)
 
+    @cached_property
+    def identities(self) -> DataFrame:
+        """Every identity in a good export or on a roster."""
+        return self.good_progress_lines.select(*KEY).unionByName(self.enrolled.select(*KEY)).distinct()
+
     # ---- shared pieces of the reports --------------------------------------
     @cached_property
     def learner_presence(self) -> DataFrame:

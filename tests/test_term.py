@@ -172,3 +172,43 @@ def test_sketches_of_large_overlapping_days(spark):
     term.learner_sketches(gains).write.parquet(f"{folder}/t")
     found = {r.week_start: r.learners for r in term.learners_by_period(spark.read.parquet(f"{folder}/t")).collect()}
     assert len(found) == 2 and all(abs(n - 25_000) <= 500 for n in found.values())
+
+
+def test_extensions_that_raised_a_grade(spark, rows):
+    held = {(r.roster_file, *learner(r)[1:]): r for r in rows.enrolled}
+    final = {(g.roster_file, *learner(g)[1:]): g.final for g in jobs.grade_assignments(spark, rows.dir).collect()}
+    usual = defaultdict(int)
+    for r in rows.ledger:
+        late = max((r.snapshot_time - rows.base_due[r.roster_file]) // DAY, 0)
+        usual[(r.roster_file, *learner(r)[1:])] += r.gain * (100 - late * rows.policies[r.roster_file].penalty_pct)
+    expected = {}
+    for key, r in held.items():
+        n, threshold, base = rows.possible[key[0]], rows.policies[key[0]].threshold, rows.base_due[key[0]]
+        if n and r.due_date > base:
+            grade = 100.0 if usual[key] >= threshold * n else usual[key] / n
+            if grade < final[key]:
+                expected[key] = (r.due_date, base, (r.due_date - base) / timedelta(hours=1), final[key], grade, final[key] - grade)
+    found = {tuple(r)[1:7]: tuple(r)[7:] for r in jobs.extension_effect(spark, rows.dir).collect()}
+    assert expected and found == expected
+
+
+def test_weeks_without_uploads(spark, rows):
+    log = load_tables(spark, rows.dir).uploads.collect()
+    monday = lambda time: time.date() - timedelta(days=time.weekday())
+    weeks, last = [monday(min(r.uploaded_at for r in log))], monday(max(r.uploaded_at for r in log))
+    while weeks[-1] < last:
+        weeks.append(weeks[-1] + 7 * DAY)
+    files, dues = defaultdict(set), defaultdict(set)
+    for r in log:
+        if r.kind == "progress":
+            files[r.course_code, monday(r.uploaded_at)].add(r.file_name)
+    for r in rows.enrolled:
+        dues[r.course_code].add(rows.base_due[r.roster_file])
+    expected = set()
+    for course in {r.course_code for r in log} | set(dues):
+        for week in weeks:
+            exports = len(files[course, week])
+            coming = min((d for d in dues[course] if d.date() >= week), default=None)
+            expected.add((course, week, exports, exports > 0, coming))
+    found = [tuple(r) for r in jobs.upload_coverage(spark, rows.dir).collect()]
+    assert len(found) == len(expected) and set(found) == expected
