@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapgrade.model import GRADES_COLUMNS, KEY, SNAPSHOT_COLUMNS
-from snapgrade.operators import followup, lockstep, names, quality, reports, research, term, uploads
+from snapgrade.operators import followup, lockstep, names, orders, quality, reports, research, term, uploads
 from snapgrade.operators.grading import grade
 from snapgrade.operators.ledger import enrolled_activities
 from snapgrade.plans import publish
@@ -553,7 +553,13 @@ def lost_progress_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lockstep_learners(spark: SparkSession, data_dir: str, min_similarity: float = 0.7, min_gains: int = 10) -> DataFrame:
     """Pairs of learners of a course who gained the same points in the same activities at the same times."""
-    return lockstep.lockstep_learners(gradebook(spark, data_dir).increments, min_similarity, min_gains)
+    with gradebook(spark, data_dir) as gb:
+        return lockstep.lockstep_learners(gb.increments, min_similarity, min_gains)
+
+
+def usual_activity_orders(spark: SparkSession, data_dir: str, min_share: float = 0.2, max_length: int = 4) -> DataFrame:
+    """Orders in which many learners of a course complete its activities, with how many do."""
+    return orders.usual_orders(gradebook(spark, data_dir).snapshots, min_share, max_length)
 
 
 def research_extract(spark: SparkSession, data_dir: str, secret: str | None = None, output_dir: str | None = None) -> DataFrame:
