@@ -15,8 +15,11 @@ template above it by a few virtual addresses: where labels are few, the host or
 the whole table speaks. Addresses of templates with a purity over one half are
 blocked.
 
-Counts are gathered by path before anything is joined, so a host or path with a
-third of all pages is one row, and each level is checkpointed.
+A template goes down the tree for as long as labels below it could still make a
+branch stand out, however deep that is, and speaks for everything below its end.
+Each level is one round over the templates that go on, and is checkpointed.
+Counts are gathered by path before anything is joined, so repeated addresses are
+one row.
 
 Edge cases: an address that is null or has no ``://`` has an empty host and an
 empty path. Repeated rows count as often as they occur. With no labels at all
@@ -27,14 +30,13 @@ url are read.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapgrade.config import shared_dir
 
-#: Segments of the path that take part; deeper ones belong to the last level.
-LEVELS = 3
 #: A segment with under this share of its siblings' addresses is one of many and must stand out among all of them.
 MIN_SHARE = 0.05
 #: Standard errors by which a branch must differ from its siblings.
@@ -71,8 +73,29 @@ def _surprise(blocked: Column, labelled: Column) -> Column:
     return term(blocked) + term(labelled - blocked)
 
 
+def _ratio(blocked: Column, labelled: Column) -> Column:
+    """How clearly a part with these labels differs from the rest of its template, as a likelihood ratio."""
+    rest, rest_blocked = F.col("all_labelled") - labelled, F.col("all_blocked") - blocked
+    return 2 * (_surprise(blocked, labelled) + _surprise(rest_blocked, rest) - _surprise(F.col("all_blocked"), F.col("all_labelled")))
+
+
+def _mark_open(paths: DataFrame, level: int) -> DataFrame:
+    """Add ``open``: whether a branch from this level on could stand out in the path's template.
+
+    No branch differs more than all blocked or all allowed addresses that reach
+    down to it would together, so templates end here without loss.
+    """
+    place = ["host", "template"]
+    deep = lambda c: F.sum(F.when(F.size("segments") > level, F.col(c)).otherwise(0))
+    sums = paths.groupBy(*place).agg(
+        F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"), deep("labelled").alias("deep"), deep("blocked").alias("deep_blocked"))
+    allowed, none = F.col("deep") - F.col("deep_blocked"), F.lit(0)
+    most = F.greatest(_ratio(F.col("deep_blocked"), F.col("deep_blocked")), _ratio(none, allowed), _ratio(F.col("deep_blocked"), F.col("deep")))
+    return paths.join(sums.select(*place, (most > MIN_DIFFERENCE ** 2).alias("open")), place)
+
+
 def _descend(paths: DataFrame, level: int) -> DataFrame:
-    """Extend every template by one segment and give it the purity found there."""
+    """Extend every template by one segment; those with only a part of the labels take the purity found there."""
     sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
     place = ["host", "template"]
     segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
@@ -80,18 +103,17 @@ def _descend(paths: DataFrame, level: int) -> DataFrame:
     siblings = branches.groupBy(*place).agg(
         *[F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "blocked")],
         F.count(F.when(F.col("labelled") > 0, 1)).alias("labelled_segments"))
-    labelled, blocked = F.col("labelled"), F.col("blocked")
-    others, others_blocked = F.col("all_labelled") - labelled, F.col("all_blocked") - blocked
-    ratio = 2 * (_surprise(blocked, labelled) + _surprise(others_blocked, others) - _surprise(F.col("all_blocked"), F.col("all_labelled")))
     rare = F.col("pages") < MIN_SHARE * F.col("all_pages")
     needed = MIN_DIFFERENCE ** 2 + F.when(rare, 2 * F.log("labelled_segments")).otherwise(0.0)
-    differs = F.when((labelled > 0) & (others > 0), ratio > needed).otherwise(False)
+    parts = (F.col("labelled") > 0) & (F.col("all_labelled") > F.col("labelled"))
+    differs = F.when(parts, _ratio(F.col("blocked"), F.col("labelled")) > needed).otherwise(False)
     named = branches.join(siblings, place).withColumn(
         "next", F.concat_ws("/", "template", F.when(differs, F.col("segment")).otherwise(WILDCARD)))
-    purity = named.groupBy("host", "next", "purity").agg(*sums).select("host", "next", _smoothed(F.col("purity")).alias("next_purity"))
-    moves = named.select(*place, "segment", "next").join(purity, ["host", "next"])
+    purity = F.when(F.col("labelled") == F.col("all_labelled"), F.col("purity")).otherwise(_smoothed(F.col("purity")))
+    found = named.groupBy("host", "next", "purity", "all_labelled").agg(*sums).select("host", "next", purity.alias("next_purity"))
+    moves = named.select(*place, "segment", "next").join(found, ["host", "next"])
     return paths.withColumn("segment", segment).join(moves, [*place, "segment"]).select(
-        "host", "segments", "pages", "labelled", "blocked", F.col("next").alias("template"), F.col("next_purity").alias("purity")).checkpoint()
+        "host", "segments", "pages", "labelled", "blocked", F.col("next").alias("template"), F.col("next_purity").alias("purity"))
 
 
 def path_templates(judged: DataFrame) -> DataFrame:
@@ -102,9 +124,15 @@ def path_templates(judged: DataFrame) -> DataFrame:
     overall = counted.agg(F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0))).first()[0] or 0.0
     hosts = counted.groupBy("host").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     paths = counted.join(hosts.select("host", _smoothed(F.lit(overall)).alias("purity")), "host").withColumn("template", F.lit(""))
-    for level in range(LEVELS):
+    level, ended = 0, []
+    while True:
+        paths = _mark_open(paths, level).checkpoint()
+        ended.append(paths.where("NOT open").select("host", "segments", "template", "purity"))
+        paths = paths.where("open").drop("open")
+        if paths.isEmpty():
+            return reduce(DataFrame.unionByName, ended)
         paths = _descend(paths, level)
-    return paths.select("host", "segments", "template", "purity")
+        level += 1
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
@@ -119,7 +147,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
         pages.select("page_id", host.alias("host"), path.alias("path"))
         .withColumn("found", _fitting_rule(rules))
         .withColumn("rule", F.col("found.rule")).withColumn("verdict", F.col("found.verdict")).drop("found")
-        .withColumn("segments", F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, LEVELS))
+        .withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
     )
     own = F.when(F.col("purity") > MAX_PURITY, "block").otherwise("allow")
     return judged.join(path_templates(judged), ["host", "segments"]).select(

@@ -6,9 +6,9 @@ RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org
 SCHEMA = "page_id long, url string"
 
 
-def judged(spark, urls):
+def judged(spark, urls, rules=RULES):
     pages = spark.createDataFrame(list(enumerate(urls)), SCHEMA)
-    return {urls[r.page_id]: r for r in judge_urls(pages, RULES).collect()}
+    return {urls[r.page_id]: r for r in judge_urls(pages, rules).collect()}
 
 
 def test_rules_and_parts(spark):
@@ -48,6 +48,15 @@ def test_a_small_branch_with_clear_labels_does_not_speak_for_others(spark):
     assert len({r.template for r in found.values()}) == 3
 
 
+def test_branches_stand_out_at_any_depth(spark):
+    urls = [f"http://d.net/a/{i % 3}/c/e/{branch}/{n}{i}" for branch in "xy" for n in (1, 2) for i in range(30)]
+    endless = "http://d.net/" + "again/" * 300
+    rules = [(verdict, f"d.net/a/{i}/c/e/{branch}/1") for verdict, branch in (("allow", "x"), ("block", "y")) for i in range(3)]
+    found = judged(spark, [*urls, endless], rules)
+    assert {(r.path.split("/")[5], r.verdict) for u, r in found.items() if u != endless} == {("x", "allow"), ("y", "block")}
+    assert {r.template for u, r in found.items() if u != endless} == {"/*/*/*/*/x", "/*/*/*/*/y"}
+
+
 def test_no_labels_and_no_pages(spark):
     found = judged(spark, ["http://a.net/1", "http://a.net/2"])
     assert {r.verdict for r in found.values()} == {"allow"}
