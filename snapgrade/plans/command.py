@@ -87,7 +87,8 @@ def _grade_one(gb: Gradebook, spark: SparkSession, roster_file: str, penalty: in
         F.lit(threshold).alias("threshold"),
     )
     cells = ledger_ops.enrolled_activities(gb.enrolled, gb.roster_activities, policies)
-    credits = ledger_ops.late_credit(ledger_ops.build_ledger(cells, gb.increments))
+    work = ledger_ops.enrolled_work(gb.enrolled, gb.roster_activities, policies)
+    credits = ledger_ops.late_credit(ledger_ops.build_ledger(work, gb.learner_histories))
     grades = publish(grading.grade(gb.enrolled, credits, gb.possible_points, policies), new_work_dir(spark, "grade-rows"))
     activity_credit = ledger_ops.learner_activity_credit(cells, credits)
     csv_reports.write_lines(
