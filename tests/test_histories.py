@@ -36,3 +36,8 @@ def test_periods_of_unchanged_progress(spark):
         names[2]: f"{HEAD}\n{ANN},5,50,0", "C1_progress_2024-09-09_1200_UTC.csv": f"{HEAD}\n{ANN},10,100,0"}
     rows = followup.progress_history(book(spark, exports).activity_histories).where("activity LIKE '1.1%'").orderBy("valid_from").collect()
     assert [(r.pct, r.points, r.snapshots, r.valid_to and r.valid_to.day) for r in rows] == [(50.0, 5, 2, 9), (100.0, 10, 1, None)]
+
+
+def test_lines_of_files_are_moved_once(spark):
+    """A null filter that only some branches have would make their exchanges differ, and each would run."""
+    assert "isnotnull(course_code" not in book(spark).ledger._jdf.queryExecution().optimizedPlan().toString()
