@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from snapgrade.operators import followup, reports
+from snapgrade.operators import followup, reports, term
 from tests.test_rules import ANN, EXPORTS, HEAD, book
 
 TABLES = {
@@ -41,3 +41,9 @@ def test_periods_of_unchanged_progress(spark):
 def test_lines_of_files_are_moved_once(spark):
     """A null filter that only some branches have would make their exchanges differ, and each would run."""
     assert "isnotnull(course_code" not in book(spark).ledger._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_subtotals_are_taken_before_rows_move(spark):
+    plan = term.points_subtotals(book(spark).ledger)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("Generate explode")]
+    assert "Exchange" not in above[above.rindex("HashAggregate(keys=[course_code"):]
