@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 
 from snapgrade.operators import followup, reports, term
+from snapgrade.plans import publish
 from tests.test_rules import ANN, EXPORTS, HEAD, book
 
 TABLES = {
@@ -43,6 +44,12 @@ def test_lines_of_files_are_moved_once(spark):
     assert "isnotnull(course_code" not in book(spark).ledger._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_published_snapshots_are_unfolded_where_they_are_written(spark, monkeypatch):
+    monkeypatch.setattr(publish.PublishedTable, "replace", lambda table, rows, partition_by=None: rows)
+    plan = publish.snapshots(book(spark), "unused")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate inline")]
+
+
 def test_subtotals_are_taken_before_rows_move(spark):
     plan = term.points_subtotals(book(spark).ledger)._jdf.queryExecution().executedPlan().toString()
     above = plan[:plan.index("Generate explode")]
