@@ -10,41 +10,54 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from snapgrade.config import shared_dir
 from snapgrade.model import KEY
 
 
 def completion_steps(snapshots: DataFrame) -> DataFrame:
-    """(course_code, learner, step, activity) of each first completion; learners are numbered, steps count from 1."""
+    """One row per learner who completed anything: (course_code, learner, steps) with a struct (step, activity) for each
+    first completion; learners are numbered, steps count from 1."""
     done = snapshots.where("pct >= 100").groupBy("course_code", *KEY, "activity").agg(F.min("snapshot_time").alias("done_at"))
     learners = done.groupBy("course_code", *KEY).agg(F.collect_list(F.struct("done_at", "activity")).alias("done"))
-    numbered = learners.select("course_code", F.monotonically_increasing_id().alias("learner"), "done").checkpoint()
-    step = F.dense_rank().over(Window.partitionBy("learner").orderBy("done_at"))
-    return numbered.select("course_code", "learner", F.inline("done")).select("course_code", "learner", step.alias("step"), "activity")
+    times = learners.withColumn("times", F.array_sort(F.array_distinct("done.done_at")))
+    steps = F.transform("done", lambda d: F.struct(
+        F.array_position("times", d["done_at"]).cast("int").alias("step"), d["activity"].alias("activity")))
+    return times.select("course_code", F.monotonically_increasing_id().alias("learner"), steps.alias("steps")).checkpoint()
 
 
 def usual_orders(snapshots: DataFrame, min_share: float, max_length: int) -> DataFrame:
     """Chains of two to ``max_length`` activities that at least ``min_share`` of a course's learners completed in that order.
 
-    Learners who completed nothing don't count.
+    Learners who completed nothing don't count.  Usual chains are numbered, so that what
+    is moved for each learner are numbers; an activity is a chain of one.
     """
     if max_length < 2:
         raise ValueError("an order has at least two activities")
     shared_dir(snapshots.sparkSession)
-    steps = completion_steps(snapshots).checkpoint()
-    following = steps.select("learner", (F.col("step") - 1).alias("step"), F.col("activity").alias("following"))
-    courses = steps.groupBy("course_code").agg(F.count_distinct("learner").alias("all_learners"))
-    chains = steps.select("course_code", "learner", "step", F.array("activity").alias("activities"))
-    chain, found = ["course_code", "activities"], []
-    for length in range(1, max_length + 1):
-        counted = chains.groupBy(*chain).agg(F.count("*").alias("learners")).join(courses, "course_code")
-        shares = counted.select(*chain, "learners", (F.col("learners") / F.col("all_learners")).alias("share"))
-        usual = shares.where(F.col("share") >= min_share).checkpoint()
-        found.append(usual)
+    learners = completion_steps(snapshots)
+    courses = learners.groupBy("course_code").agg(F.count("*").alias("all_learners"))
+
+    def usual(counted: DataFrame, *keys: str) -> DataFrame:
+        share = (F.col("learners") / F.col("all_learners")).alias("share")
+        shares = counted.join(courses, "course_code").select("course_code", "activities", "learners", share, *keys)
+        return shares.where(F.col("share") >= min_share).withColumn("longer", F.monotonically_increasing_id()).checkpoint()
+
+    steps = learners.select("course_code", "learner", F.inline("steps"))
+    counted = steps.groupBy("course_code", "activity").agg(F.count("*").alias("learners"))
+    found = [usual(counted.withColumn("activities", F.array("activity")), "activity")]
+    single = found[0].select("course_code", "activity", F.col("longer").alias("chain"))
+    chains = steps.join(single, ["course_code", "activity"]).select("learner", "step", "chain").checkpoint()
+    following = chains.select("learner", (F.col("step") - 1).alias("step"), F.col("chain").alias("next"))
+    next_names = found[0].select(F.col("longer").alias("next"), "activity")
+    for length in range(2, max_length + 1):
+        grown = chains.join(following, ["learner", "step"]).select(
+            "learner", (F.col("step") + 1).alias("step"), "chain", "next").checkpoint()
+        shorter = found[-1].select(F.col("longer").alias("chain"), "course_code", "activities")
+        counted = grown.groupBy("chain", "next").agg(F.count("*").alias("learners")).join(shorter, "chain").join(next_names, "next")
+        found.append(usual(counted.withColumn("activities", F.concat("activities", F.array("activity"))), "chain", "next"))
         if length < max_length:
-            grown = chains.join(usual, chain, "left_semi").join(following, ["learner", "step"])
-            chains = grown.select(
-                "course_code", "learner", (F.col("step") + 1).alias("step"), F.concat("activities", F.array("following")).alias("activities")).checkpoint()
-    return reduce(DataFrame.unionByName, found[1:])
+            chains = grown.join(found[-1].select("chain", "next", "longer"), ["chain", "next"]).select(
+                "learner", "step", F.col("longer").alias("chain"))
+    return reduce(DataFrame.unionByName, [chain.select("course_code", "activities", "learners", "share") for chain in found[1:]])

@@ -46,3 +46,13 @@ def test_orders_equal_a_full_search(spark, min_share, max_length):
 
 def test_no_completions_no_orders(spark):
     assert usual_orders(spark.createDataFrame([], SCHEMA), 0.2, 3).collect() == []
+
+
+def test_only_numbers_are_kept_for_each_step(spark, monkeypatch):
+    rows = [("C", "L", str(n), "", "", "", activity, datetime(2024, 9, day), 100.0) for n in range(3) for day, activity in enumerate("abc", 1)]
+    completions, kept = spark.createDataFrame(rows, SCHEMA), []
+    checkpoint = type(completions).checkpoint
+    monkeypatch.setattr(type(completions), "checkpoint", lambda df, *args: kept.append(dict(df.dtypes)) or checkpoint(df, *args))
+    assert usual_orders(completions, 0.5, 3).count() == 3
+    steps = [types for types in kept if "step" in types]
+    assert steps and all(t in ("int", "bigint") for types in steps for t in types.values())
