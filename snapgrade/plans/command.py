@@ -88,7 +88,7 @@ def _grade_one(gb: Gradebook, spark: SparkSession, roster_file: str, penalty: in
     )
     cells = ledger_ops.enrolled_activities(gb.enrolled, gb.roster_activities, policies)
     work = ledger_ops.enrolled_work(gb.enrolled, gb.roster_activities, policies)
-    credits = ledger_ops.late_credit(ledger_ops.build_ledger(work, gb.learner_histories))
+    credits = ledger_ops.late_credit(ledger_ops.build_ledger(work, gb.learner_histories, gb.large_courses))
     grades = publish(grading.grade(gb.enrolled, credits, gb.possible_points, policies), new_work_dir(spark, "grade-rows"))
     activity_credit = ledger_ops.learner_activity_credit(cells, credits)
     csv_reports.write_lines(
