@@ -78,3 +78,20 @@ def test_subtotals_are_taken_before_rows_move(spark):
     plan = term.points_subtotals(book(spark).ledger)._jdf.queryExecution().executedPlan().toString()
     above = plan[:plan.index("Generate explode")]
     assert "Exchange" not in above[above.rindex("HashAggregate(keys=[course_code"):]
+
+
+def test_lines_of_a_learner_are_moved_side_by_side(spark):
+    """Like lines compress well only next to each other, so the sort must reach the exchange of lines."""
+    plan = book(spark).ledger._jdf.queryExecution().executedPlan().toString().split("\n")
+    sorts = [i for i, line in enumerate(plan) if "Sort [learner" in line]
+    assert sorts and all(any("REPARTITION_BY_COL" in line for line in plan[i - 4:i]) for i in sorts)
+
+
+@pytest.mark.parametrize("name", ["weekly points", "work sessions"])
+def test_learners_are_summed_up_where_their_rows_lie(spark, name):
+    """No exchange above the unfolded gains is by learner."""
+    gb = book(spark)
+    table = reports.weekly_points(gb.increments_in_place) if name == "weekly points" else term.work_sessions(
+        gb.increments_in_place, gb.good_progress_files, 14)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "last_name" in line]
