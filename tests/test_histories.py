@@ -87,11 +87,22 @@ def test_lines_of_a_learner_are_moved_side_by_side(spark):
     assert sorts and all(any("REPARTITION_BY_COL" in line for line in plan[i - 4:i]) for i in sorts)
 
 
-@pytest.mark.parametrize("name", ["weekly points", "work sessions"])
+IN_PLACE = {
+    "weekly points": lambda gb: reports.weekly_points(gb.increments_in_place),
+    "work sessions": lambda gb: term.work_sessions(gb.increments_in_place, gb.good_progress_files, 14),
+}
+
+
+@pytest.mark.parametrize("name", IN_PLACE)
 def test_learners_are_summed_up_where_their_rows_lie(spark, name):
     """No exchange above the unfolded gains is by learner."""
-    gb = book(spark)
-    table = reports.weekly_points(gb.increments_in_place) if name == "weekly points" else term.work_sessions(
-        gb.increments_in_place, gb.good_progress_files, 14)
-    plan = table._jdf.queryExecution().executedPlan().toString()
+    plan = IN_PLACE[name](book(spark))._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "last_name" in line]
+
+
+def test_pace_is_found_where_gains_lie(spark):
+    """Gains are moved only once there is one row for each learner, with the highest count of finished activities."""
+    gb = book(spark)
+    plan = reports.completion_pace(gb.enrolled, gb.ledger_in_place, gb.roster_activities)._jdf.queryExecution().executedPlan().toString()
+    gains = plan[plan.index("max(struct(done"):]
+    assert "Exchange" not in gains[:gains.index("Generate inline")]
