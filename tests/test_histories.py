@@ -106,3 +106,11 @@ def test_pace_is_found_where_gains_lie(spark):
     plan = reports.completion_pace(gb.enrolled, gb.ledger_in_place, gb.roster_activities)._jdf.queryExecution().executedPlan().toString()
     gains = plan[plan.index("max(struct(done"):]
     assert "Exchange" not in gains[:gains.index("Generate inline")]
+
+
+def test_gains_meet_the_longest_gap_where_they_lie(spark):
+    """The gap of each course comes to the gains, not the other way round."""
+    gb = book(spark)
+    plan = followup.snapshot_gap_report(gb.good_progress_files, gb.increments_in_place)._jdf.queryExecution().executedPlan().toString()
+    gains = plan[plan.index("sum(gain"):]
+    assert "Exchange" not in gains[:gains.index("Generate inline")]
